@@ -31,8 +31,22 @@ _DAY_MON_YEAR = r"\A(\d{1,2}) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)
 UNITS = ("minute", "hour", "day", "week", "month", "quarter", "year")
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock literal.  Built from text, because a Python datetime
+    literal would pass through the session time zone."""
+    if isinstance(value, _dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_ntz() -> Column:
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return ntz_literal(EPOCH)
 
 
 def utc_wall_clock(ts) -> Column:

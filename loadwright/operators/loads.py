@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import resolve_now
-from ..functions.times import utc_wall_clock
+from ..functions.times import ntz_literal, utc_wall_clock
 from ..schema import SchemaError
 
 STRATEGIES = ("append", "replace_table", "replace_partition", "update", "upsert")
@@ -38,7 +38,7 @@ def audit_columns(
     neither column is left untouched.
     """
     names = list(schema_columns) if schema_columns is not None else stage.columns
-    ts = F.lit(resolve_now(now)).cast("timestamp_ntz")
+    ts = ntz_literal(resolve_now(now))
     stamps = {c: ts for c in (created_col, updated_col) if c in names}
     return stage.withColumns(stamps) if stamps else stage
 
@@ -87,7 +87,11 @@ def batch_predicate(
             p = (c >= day) & (c < F.timestamp_add("DAY", F.lit(1), day))
         else:
             dtype = target.schema[col_name].dataType.simpleString()
-            p = c == F.lit(value).cast(dtype)
+            if dtype == "timestamp_ntz" or isinstance(value, _dt.datetime):
+                lit = ntz_literal(value).cast(dtype)
+            else:
+                lit = F.lit(value).cast(dtype)
+            p = c == lit
         pred = p if pred is None else pred & p
     return pred
 

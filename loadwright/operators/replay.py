@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import resolve_now
+from ..functions.times import ntz_literal
 from .stats import null_safe_join
 
 LOAD_ORDER = ("loaded_at", "load_id")
@@ -117,7 +118,7 @@ def backfill_days(target: DataFrame, stage: DataFrame, now: _dt.datetime | None
     """Replace, in one pass, every day named by any load with all staged
     rows stamped with one load time.  Rerunning with the same stage gives
     the same table."""
-    ts = F.lit(resolve_now(now)).cast("timestamp_ntz")
+    ts = ntz_literal(resolve_now(now))
     days = stage.select(F.col("batch_day").alias("day")).distinct()
     kept = target.join(days, "day", "left_anti")
     added = stage.select(

@@ -1,6 +1,46 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state,
-collected from the modules that hold each query's code."""
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can
+state, paired with the library function that computes each one.  The SQL
+constants live beside each query's code; this module only indexes them.
+The tables are expected as views under their own names."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from .plans import addresses as A
+from .plans import ledger as L
+from .plans import runs as R
+from .plans import sensors as S
+
+ORACLE_CASES = {
+    "run_history": (R.run_history, R.CURRENT_RUNS_SQL),
+    "batch_status": (R.batch_status, R.BATCH_STATUS_SQL),
+    "last_ended": (R.last_ended, R.LAST_ENDED_SQL),
+    "due_batches": (R.due_batches, R.DUE_BATCHES_SQL),
+    "stale_pending_runs": (R.stale_pending_runs, R.STALE_PENDING_RUNS_SQL),
+    "job_failure_daily": (R.job_failure_daily, R.JOB_FAILURE_DAILY_SQL),
+    "run_duration_stats": (R.run_duration_stats, R.RUN_DURATION_STATS_SQL),
+    "load_append": (L.load_append_query, L.LOAD_APPEND_SQL),
+    "load_replace_table": (L.load_replace_table_query, L.LOAD_REPLACE_TABLE_SQL),
+    "load_replace_partition": (L.load_replace_partition_query, L.LOAD_REPLACE_PARTITION_SQL),
+    "load_update": (L.load_update_query, L.LOAD_UPDATE_SQL),
+    "load_upsert": (L.load_upsert_query, L.LOAD_UPSERT_SQL),
+    "rows_processed_per_load": (L.rows_processed_per_load, L.ROWS_PROCESSED_PER_LOAD_SQL),
+    "ledger_backfill_days": (L.ledger_backfill_days, L.LEDGER_BACKFILL_DAYS_SQL),
+    "ledger_partition_replay": (L.ledger_partition_replay, L.LEDGER_PARTITION_REPLAY_SQL),
+    "ledger_upsert_replay": (L.ledger_upsert_replay, L.LEDGER_UPSERT_REPLAY_SQL),
+    "load_change_summary": (L.load_change_summary, L.LOAD_CHANGE_SUMMARY_SQL),
+    "sql_scan": (L.sql_scan, L.SQL_SCAN_SQL),
+    "sql_scan_params": (L.sql_scan_params, L.SQL_SCAN_PARAMS_SQL),
+    "rollup_load": (L.rollup_load, L.ROLLUP_LOAD_SQL),
+    "tag_agg": (S.tag_agg, S.TAG_AGG_SQL),
+    "time_bucket_agg": (S.time_bucket_agg, S.TIME_BUCKET_AGG_SQL),
+    "late_arrivals_daily": (S.late_arrivals_daily, S.LATE_ARRIVALS_DAILY_SQL),
+    "hourly_sensor_rollup_upsert": (S.hourly_sensor_rollup_upsert, S.HOURLY_SENSOR_ROLLUP_UPSERT_SQL),
+    "sensor_daily_rollup_refresh": (S.sensor_daily_rollup_refresh, S.SENSOR_DAILY_ROLLUP_REFRESH_SQL),
+    "events_daily_rollup_refresh": (S.events_daily_rollup_refresh, S.EVENTS_DAILY_ROLLUP_REFRESH_SQL),
+    "measurement_dedupe": (S.measurement_dedupe, S.MEASUREMENT_DEDUPE_SQL),
+    "zip5": (A.clean_zip, A.ZIP5_SQL),
+    "is_numeric": (A.numeric_flags, A.IS_NUMERIC_SQL),
+    "map_to_null": (A.map_sentinels, A.MAP_TO_NULL_SQL),
+}
+
+ORACLE_SQL = {name: sql for name, (_, sql) in ORACLE_CASES.items()}

@@ -213,3 +213,24 @@ def address_dimension_upsert(spark: SparkSession, sf_dir: str, target: str | Non
     target = target or scratch_path(spark, "address_dim")
     publish(dim, target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) for the address cleaning functions.
+ZIP5_SQL = r"""
+select update_id, zip_code as zip_raw,
+       case when regexp_matches(zip_code, '\A\s*\d+(-\d*)?\s*\z')
+            then lpad(regexp_extract(zip_code, '\A\s*(\d+)', 1), 5, '0') end as zip5
+from address_updates"""
+
+IS_NUMERIC_SQL = r"""
+select update_id, amount,
+       coalesce(regexp_matches(amount, '\A\s*[+-]?\d*\.?\d+([eE][+-]?\d+)?\s*\z'), false) as numeric
+from address_updates"""
+
+MAP_TO_NULL_SQL = """
+select update_id,
+       case when account_ref in ('', '[NULL]', '-1') then null else account_ref end as account_ref,
+       case when name in ('', '[NULL]', '-1') then null else name end as name,
+       case when zip_code in ('', '[NULL]', '-1') then null else zip_code end as zip_code,
+       case when amount in ('', '[NULL]', '-1') then null else amount end as amount
+from address_updates"""

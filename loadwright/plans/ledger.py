@@ -221,8 +221,10 @@ def sql_scan_params(spark, sf_dir, site="harbor-east-01", start="2024-03-01", en
     """Bound parameters (never pasted into the text): a quote in a value is
     matched literally."""
     ledger(spark, sf_dir).createOrReplaceTempView("ledger")
-    lo = _dt.datetime.fromisoformat(start)
-    hi = _dt.datetime.fromisoformat(end)
+    # Dates bind as DATE literals; comparing them with the wall-clock day
+    # column involves no time zone.
+    lo = _dt.date.fromisoformat(start)
+    hi = _dt.date.fromisoformat(end)
     if positional:
         return spark.sql(SITE_RANGE_SQL_POSITIONAL, args=[site, lo, hi])
     return spark.sql(SITE_RANGE_SQL, args={"site": site, "from": lo, "to": hi})
@@ -244,3 +246,97 @@ def rollup_load(spark, sf_dir, now=None, target: str | None = None):
 def approx_distinct_accounts(spark, sf_dir):
     return _approx_distinct(ledger(spark, sf_dir))
 
+
+
+# Reference SQL (DuckDB) for the ledger loads, with the default load time.
+_NOW = "timestamp '2025-01-01 00:00:00'"
+_STAGED = f"""select entry_id, day, site, account_id, metric, quantity, amount,
+                     {_NOW} as dw_created, {_NOW} as dw_updated from ledger_stage"""
+_COUNTED = """(select * exclude (rn) from (select *, row_number() over (partition by entry_id order by stage_row desc) as rn
+              from ledger_stage where entry_id is not null) where rn = 1)"""
+
+LOAD_APPEND_SQL = f"select * from ledger union all {_STAGED}"
+LOAD_REPLACE_TABLE_SQL = _STAGED
+LOAD_REPLACE_PARTITION_SQL = f"""
+select * from ledger where not coalesce(day = timestamp '2024-07-01 00:00:00' and site = 'harbor-east-01', false)
+union all {_STAGED}"""
+LOAD_UPDATE_SQL = f"""
+select l.entry_id,
+       case when s.entry_id is null then l.day else s.day end as day,
+       case when s.entry_id is null then l.site else s.site end as site,
+       case when s.entry_id is null then l.account_id else s.account_id end as account_id,
+       case when s.entry_id is null then l.metric else s.metric end as metric,
+       case when s.entry_id is null then l.quantity else s.quantity end as quantity,
+       case when s.entry_id is null then l.amount else s.amount end as amount,
+       l.dw_created,
+       case when s.entry_id is null then l.dw_updated else {_NOW} end as dw_updated
+from ledger l left join {_COUNTED} s on l.entry_id = s.entry_id"""
+LOAD_UPSERT_SQL = f"""
+{LOAD_UPDATE_SQL}
+union all
+select s.entry_id, s.day, s.site, s.account_id, s.metric, s.quantity, s.amount, {_NOW}, {_NOW}
+from {_COUNTED} s where s.entry_id not in (select entry_id from ledger)
+union all
+select entry_id, day, site, account_id, metric, quantity, amount, {_NOW}, {_NOW}
+from ledger_stage where entry_id is null"""
+
+ROWS_PROCESSED_PER_LOAD_SQL = "select load_id, any_value(loaded_at) as loaded_at, count(*) as rows_processed from ledger_stage group by load_id"
+
+LEDGER_BACKFILL_DAYS_SQL = f"""
+select * from ledger where day not in (select distinct batch_day from ledger_stage)
+union all {_STAGED}"""
+
+LEDGER_PARTITION_REPLAY_SQL = """
+with b as (select distinct load_id, loaded_at, batch_day, batch_site from ledger_stage),
+rows as (
+  select entry_id, day, site, account_id, metric, quantity, amount, dw_created, dw_updated,
+         null::timestamp as o_at, null::bigint as o_id from ledger
+  union all
+  select entry_id, day, site, account_id, metric, quantity, amount, loaded_at, loaded_at, loaded_at, load_id from ledger_stage)
+select entry_id, day, site, account_id, metric, quantity, amount, dw_created, dw_updated from rows r
+where not exists (
+  select 1 from b where b.batch_day = r.day and (b.batch_site is null or b.batch_site = r.site)
+    and (r.o_at is null or (b.loaded_at, b.load_id) > (r.o_at, r.o_id)))"""
+
+LEDGER_UPSERT_REPLAY_SQL = """
+with k as (
+  select entry_id,
+         arg_max(struct_pack(day := day, site := site, account_id := account_id, metric := metric,
+                             quantity := quantity, amount := amount), (loaded_at, load_id, stage_row)) as s,
+         min(loaded_at) as first_at, max(loaded_at) as last_at
+  from ledger_stage where entry_id is not null group by entry_id)
+select coalesce(l.entry_id, k.entry_id) as entry_id,
+       case when k.entry_id is null then l.day else k.s.day end as day,
+       case when k.entry_id is null then l.site else k.s.site end as site,
+       case when k.entry_id is null then l.account_id else k.s.account_id end as account_id,
+       case when k.entry_id is null then l.metric else k.s.metric end as metric,
+       case when k.entry_id is null then l.quantity else k.s.quantity end as quantity,
+       case when k.entry_id is null then l.amount else k.s.amount end as amount,
+       case when l.entry_id is null then k.first_at else l.dw_created end as dw_created,
+       case when k.entry_id is null then l.dw_updated else k.last_at end as dw_updated
+from ledger l full outer join k on l.entry_id = k.entry_id
+union all
+select entry_id, day, site, account_id, metric, quantity, amount, loaded_at, loaded_at from ledger_stage where entry_id is null"""
+
+LOAD_CHANGE_SUMMARY_SQL = """
+with pairs as (select distinct entry_id, load_id, loaded_at from ledger_stage where entry_id is not null),
+first as (select entry_id, min((loaded_at, load_id)) as f from pairs group by entry_id),
+flags as (select p.load_id, (p.entry_id in (select entry_id from ledger)) or (p.loaded_at, p.load_id) <> f.f as present
+          from pairs p join first f using (entry_id)),
+c as (select load_id, any_value(loaded_at) as loaded_at, count(*) as rows_processed,
+             count(*) filter (where entry_id is null) as null_keys from ledger_stage group by load_id)
+select c.load_id, c.loaded_at, c.rows_processed,
+       coalesce((select count(*) from flags where flags.load_id = c.load_id and present), 0) as updated,
+       coalesce((select count(*) from flags where flags.load_id = c.load_id and not present), 0) as inserted,
+       c.null_keys
+from c"""
+
+SQL_SCAN_SQL = ledger_rollup_sql("ledger")
+
+SQL_SCAN_PARAMS_SQL = """select entry_id, day, amount from ledger
+where site = 'harbor-east-01' and day >= timestamp '2024-03-01' and day < timestamp '2024-04-01'"""
+
+ROLLUP_LOAD_SQL = f"""
+select date_trunc('month', day) as month, site, metric, count(*) as entries, sum(amount) as amount,
+       sum(quantity) as quantity, count(distinct account_id) as accounts, {_NOW} as dw_created, {_NOW} as dw_updated
+from ledger group by all"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import read_table, scratch_path
 from ..functions import date_tag, epoch_nanos, floor_instant, normalize_key, normalize_value
+from ..functions.times import ntz_literal
 from ..operators import points as P
 from ..operators import quality as Q
 from ..operators import rollups as R
@@ -167,11 +168,74 @@ def events_daily_rollup_refresh(spark, sf_dir, now=None, day=REFRESH_DAY):
     """Recompute one day of the daily event roll-up and replace its
     partition; other days keep their rows and stamps."""
     ev = read_table(spark, sf_dir, "events")
-    cutoff = F.lit(PARTIAL_CUTOFF).cast("timestamp_ntz")
-    day_lit = F.lit(day).cast("timestamp_ntz")
+    cutoff = ntz_literal(PARTIAL_CUTOFF)
+    day_lit = ntz_literal(day)
     next_day = F.timestamp_add("DAY", F.lit(1), day_lit)
     partial = ev.where(~((F.col("ts") >= day_lit) & (F.col("ts") < next_day)) | (F.col("ts") < cutoff))
     target = audit_columns(_stamp(R.events_daily_rollup(partial), None), OLD_STAMP)
     fresh = ev.where((F.col("ts") >= day_lit) & (F.col("ts") < next_day))
     stage = _stamp(R.events_daily_rollup(fresh), now)
     return load_replace_partition(target, stage, {"day": day})
+
+
+# Reference SQL (DuckDB) for the sensor reports, with the default load time.
+_NOW = "timestamp '2025-01-01 00:00:00'"
+_SENSOR = r"trim(regexp_replace(lower(sensor), '\s+', ' ', 'g'))"
+
+TAG_AGG_SQL = """
+select timestamptz '2024-01-01 00:00:00+00' as time, site, unit, count(*) as readings, sum(value) as value_sum,
+       avg(value) as value_mean, sum(n) as n_sum
+from measurements
+where time >= timestamptz '2024-01-01 00:00:00+00' and time < timestamptz '2025-01-01 00:00:00+00'
+group by site, unit"""
+
+TIME_BUCKET_AGG_SQL = """
+with grid as (
+  select s.site, g.b from (select distinct site from measurements) s,
+       (select unnest(generate_series(0, 8783)) as b) g),
+agg as (
+  select site, (epoch_us(time) - epoch_us(timestamptz '2024-01-01 00:00:00+00')) // 3600000000 as b,
+         sum(value) as value_sum, count(n) as n_count, max(value) as value_max
+  from measurements
+  where time >= timestamptz '2024-01-01 00:00:00+00' and time < timestamptz '2025-01-01 00:00:00+00'
+  group by all)
+select grid.site, timestamptz '2024-01-01 00:00:00+00' + grid.b * interval 1 hour as time,
+       agg.value_sum, coalesce(agg.n_count, 0) as n_count, agg.value_max
+from grid left join agg on grid.site = agg.site and grid.b = agg.b"""
+
+LATE_ARRIVALS_DAILY_SQL = """
+with m as (select site, epoch_us(time) as t, epoch_us(received_at) as r,
+                  (epoch_us(time) // 3600000000) * 3600000000 + 3900000000 as load_at from measurements)
+select cast(to_timestamp((t // 86400000000) * 86400) at time zone 'UTC' as date) as day, site,
+       count(*) as readings, count(*) filter (where r > load_at) as late,
+       max(case when r > load_at then (r - load_at) / 1000000.0 end) as max_late_secs
+from m group by all"""
+
+HOURLY_SENSOR_ROLLUP_UPSERT_SQL = f"""
+select site, {_SENSOR} as sensor, date_trunc('hour', time at time zone 'UTC') as hour_at, count(*) as readings,
+       sum(value) as value_sum, min(value) as value_min, max(value) as value_max,
+       {_NOW} as dw_created, {_NOW} as dw_updated
+from measurements group by all"""
+
+SENSOR_DAILY_ROLLUP_REFRESH_SQL = f"""
+select date_trunc('day', time at time zone 'Europe/Berlin') as day_at, site, {_SENSOR} as sensor,
+       count(*) as readings, count(value) as valued, sum(value) as value_sum, min(value) as value_min,
+       max(value) as value_max, sum(n) as n_sum, {_NOW} as dw_created, {_NOW} as dw_updated
+from measurements group by all"""
+
+EVENTS_DAILY_ROLLUP_REFRESH_SQL = f"""
+select date_trunc('day', ts) as day, event_type, count(*) as events, sum(value) as value_sum,
+       timestamp '2023-12-31 00:00:00' as dw_created, timestamp '2023-12-31 00:00:00' as dw_updated
+from events where ts < timestamp '2024-01-15' or ts >= timestamp '2024-01-16' group by all
+union all
+select date_trunc('day', ts), event_type, count(*), sum(value), {_NOW}, {_NOW}
+from events where ts >= timestamp '2024-01-15' and ts < timestamp '2024-01-16' group by all"""
+
+MEASUREMENT_DEDUPE_SQL = """
+with r as (
+  select *, count(*) over (partition by measurement_id) as copies,
+         row_number() over (partition by measurement_id order by received_at desc, value desc nulls last,
+                            n desc nulls last, epoch_us(time) desc, site desc, sensor desc, unit desc nulls last,
+                            extra desc nulls last) as rn
+  from measurements)
+select measurement_id, time, received_at, site, sensor, unit, n, value, extra, copies from r where rn = 1"""
