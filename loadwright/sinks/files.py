@@ -119,18 +119,28 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, values: Ite
     """
     spark = df.sparkSession
     staging = _sibling(path, "staging")
-    df.write.mode("errorifexists").format(fmt).options(**options).partitionBy(partition_col).save(staging)
+    # Rebalance by partition value: few files per partition, and adaptive
+    # execution splits a partition that holds a large share of the rows.
+    balanced = df.hint("rebalance", partition_col)
+    balanced.write.mode("errorifexists").format(fmt).options(**options).partitionBy(partition_col).save(staging)
     aside = []
     mkdirs(spark, path)
+    current = set(list_dirs(spark, path))
+    staged = set(list_dirs(spark, staging))
+    aside_root = _sibling(path, "previous")
+    fs, _ = _fs(spark, path)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path
     for v in values:
         name = f"{partition_col}={v}"
-        target = f"{path}/{name}"
-        if exists(spark, target):
-            moved = _sibling(target, "previous")
-            rename(spark, target, moved)
+        if name in current:
+            moved = f"{aside_root}/{name}"
+            if not aside:
+                fs.mkdirs(jpath(aside_root))
+            if not fs.rename(jpath(f"{path}/{name}"), jpath(moved)):
+                raise OSError(f"could not move {path}/{name} aside")
             aside.append(moved)
-        if exists(spark, f"{staging}/{name}"):
-            rename(spark, f"{staging}/{name}", target)
+        if name in staged and not fs.rename(jpath(f"{staging}/{name}"), jpath(f"{path}/{name}")):
+            raise OSError(f"could not move {staging}/{name} into {path}")
     delete_own(spark, staging)
     return aside
 
