@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can
+"""DuckDB SQL stating the expected rows of the queries whose result SQL can
 state, paired with the library function that computes each one.  The SQL
 constants live beside each query's code; this module only indexes them.
 The tables are expected as views under their own names."""

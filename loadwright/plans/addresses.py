@@ -215,7 +215,7 @@ def address_dimension_upsert(spark: SparkSession, sf_dir: str, target: str | Non
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB) for the address cleaning functions.
+# DuckDB SQL stating the expected rows of the address cleaning functions.
 ZIP5_SQL = r"""
 select update_id, zip_code as zip_raw,
        case when regexp_matches(zip_code, '\A\s*\d+(-\d*)?\s*\z')

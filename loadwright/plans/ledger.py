@@ -248,7 +248,7 @@ def approx_distinct_accounts(spark, sf_dir):
 
 
 
-# Reference SQL (DuckDB) for the ledger loads, with the default load time.
+# DuckDB SQL stating the expected rows of the ledger loads, with the default load time.
 _NOW = "timestamp '2025-01-01 00:00:00'"
 _STAGED = f"""select entry_id, day, site, account_id, metric, quantity, amount,
                      {_NOW} as dw_created, {_NOW} as dw_updated from ledger_stage"""

@@ -178,7 +178,7 @@ def events_daily_rollup_refresh(spark, sf_dir, now=None, day=REFRESH_DAY):
     return load_replace_partition(target, stage, {"day": day})
 
 
-# Reference SQL (DuckDB) for the sensor reports, with the default load time.
+# DuckDB SQL stating the expected rows of the sensor reports, with the default load time.
 _NOW = "timestamp '2025-01-01 00:00:00'"
 _SENSOR = r"trim(regexp_replace(lower(sensor), '\s+', ' ', 'g'))"
 

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB."""
+"""Each query with DuckDB SQL for its result returns the same rows."""
 
 import pytest
 
@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_CASES))
-def test_matches_reference_sql(spark, name):
+def test_matches_duckdb_sql(spark, name):
     fn, sql = ORACLE_CASES[name]
     sf = data_dir("sf0.01")
     ok, why = same_rows(spark_rows(spark, fn(spark, sf)), duck_rows(sf, sql))
