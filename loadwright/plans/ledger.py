@@ -71,7 +71,7 @@ def load_upsert_query(spark, sf_dir, now=None):
     """Upsert on entry_id.  The stage is read once (checkpointed) so that the
     update, the insert and the row count see the same rows."""
     t, s = stamped_stage(spark, sf_dir, now)
-    return load_upsert(t, s, ["entry_id"], order_by=["stage_row"])
+    return load_upsert(t, cut_lineage(s), ["entry_id"], order_by=["stage_row"])
 
 
 def audit_columns_query(spark, sf_dir, now=None, created="dw_created", updated="dw_updated"):
