@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,10 @@ class Vocabulary:
         # A character without a piece is written as its bytes; the first of them has the cost.
         self.unknown = self.scores.min() - 10
         self.scores[self.bytes[[b for b in range(256) if not 128 <= b < 192]]] = self.unknown
-        self.score_list = self.scores.tolist()
+        # What pieces begin with: (number, score) of the piece that it is itself.
+        self.begins = {p[:i]: (-1, -math.inf) for p in self.ids for i in range(1, len(p))}
+        self.begins |= {p: (i, float(self.scores[i])) for p, i in self.ids.items()}
+        self.pairs = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.longest = max(map(len, self.ids))
         # No piece goes on after a word, so that words are independent.
         self.by_word = not any(" " in p.lstrip(" ") for p in self.ids)
@@ -99,34 +103,39 @@ class Encoder(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> bytes:
+        pairs, first, parts = self.vocabulary.pairs, 0, []
+        for i in range(1, len(word)):
+            if word[i - 1 : i + 1] not in pairs:  # no piece goes on here
+                parts.append(word[first:i])
+                first = i
+        found = b"".join([self[p] for p in parts] + [self[word[first:]]]) if parts else self._best(word)
+        if len(self) < REMEMBERED:
+            self[word] = found
+        return found
+
+    def _best(self, word: str) -> bytes:
         v = self.vocabulary
-        ids, scores, longest, unknown = v.ids, v.score_list, v.longest, v.unknown
-        best, back = [0.0], [(0, None)]
-        for end in range(1, len(word) + 1):
-            top, step = -math.inf, None
-            for start in range(max(0, end - longest), end):
-                piece = ids.get(word[start:end])
-                if piece is None:
-                    if start < end - 1:
-                        continue
-                    score = best[start] + unknown
-                else:
-                    score = best[start] + scores[piece]
-                if score > top:
-                    top, step = score, (start, piece)
-            best.append(top)
-            back.append(step)
-        path, end = [], len(word)
+        begins, unknown, n = v.begins, v.unknown, len(word)
+        best, back = [0.0] + [-math.inf] * n, [(0, -1)] * (n + 1)
+        for start in range(n):
+            here = best[start]
+            if word[start] not in v.ids and here + unknown > best[start + 1]:
+                best[start + 1], back[start + 1] = here + unknown, (start, -1)
+            for end in range(start + 1, n + 1):
+                piece = begins.get(word[start:end])
+                if piece is None:  # no piece begins like this
+                    break
+                score = here + piece[1]
+                if score > best[end]:
+                    best[end], back[end] = score, (start, piece[0])
+        path, end = [], n
         while end:
             start, piece = back[end]
-            path.append([piece] if piece is not None else v.bytes[list(word[start:end].encode())].tolist())
+            path += [piece] if piece >= 0 else v.bytes[list(word[start:end].encode())].tolist()[::-1]
             end = start
-        self[word] = found = np.array([i for part in reversed(path) for i in part], dtype=np.int32).tobytes()
-        return found
+        return np.array(path[::-1], dtype=np.int32).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
         return b"".join(map(self.__getitem__, self.vocabulary.words(text)))
 
     def transfer(self, text: str, size: int) -> np.ndarray:
@@ -168,31 +177,31 @@ def overhangs(matrices: np.ndarray) -> np.ndarray:
     return states
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Encoder:
+    """A worker's encoder, which later tasks find with the words it knows."""
+    return Encoder(Vocabulary(model))
+
+
 def _codecs(spark: SparkSession, model: bytes):
     """The column functions encode, decode and transfer for a vocabulary."""
     shared = spark.sparkContext.broadcast(model)
-    kept: dict[str, Encoder] = {}
-
-    def encoder() -> Encoder:
-        if "own" not in kept:
-            kept["own"] = Encoder(Vocabulary(shared.value))
-        return kept["own"]
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        own = encoder()
+        own = _encoder(shared.value)
         found = [own.encode(t.as_py()) for t in texts]
         return list_array(pa.array(np.frombuffer(b"".join(found), dtype=np.int32)), [len(f) // 4 for f in found])
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        v = encoder().vocabulary
+        v = _encoder(shared.value).vocabulary
         texts = [b"".join(map(v.texts.__getitem__, ids.as_py() or ())) for ids in lists]
         return pa.array([t.decode(errors="replace").removeprefix(v.prefix) for t in texts], pa.string())
 
     @F.arrow_udf("array<double>")
     def transfer(texts: pa.Array, sizes: pa.Array) -> pa.Array:
-        own = encoder()
+        own = _encoder(shared.value)
         found = [own.transfer(t.as_py(), n.as_py()).ravel() for t, n in zip(texts, sizes)]
         return pa.array(found, pa.list_(pa.float64()))
 
