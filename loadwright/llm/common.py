@@ -19,6 +19,28 @@ CASE_FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SLICE_BYTES = 4_000_000
 
 
+SIEVE_BITS = 1 << 24  # of the filter that tells which rows a join may need
+
+
+def sieve(rows: DataFrame, key: str) -> Column:
+    """A test that passes every value of ``key`` in ``rows`` and few others,
+    from a bit map of fixed size.  It keeps rows that find no partner out of a
+    shuffle; where the map is full the join does all the work."""
+    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    bits = F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), {SIEVE_BITS}) % 64 as int))"))
+    words = rows.groupBy(F.shiftright(place, 6).alias("word")).agg(bits.alias("bits")).toPandas()
+    held = np.zeros(SIEVE_BITS // 64, dtype=np.int64)
+    held[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    shared = rows.sparkSession.sparkContext.broadcast(held)
+
+    @F.arrow_udf("boolean")
+    def passes(places: pa.Array) -> pa.Array:
+        own = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[own >> 6] >> (own & 63)) & 1 == 1)
+
+    return passes(place)
+
+
 def utf8(column: str) -> Column:
     """The text of a column as UTF-8 bytes; null becomes empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

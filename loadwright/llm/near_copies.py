@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import read_table, scratch_path
-from .common import SLICE_BYTES, list_array, packed, slices, utf8
+from .common import SLICE_BYTES, list_array, packed, sieve, slices, utf8
 from .components import connected_components
 from .shingles import shingle_hashes
 
 WORDS, PERCENT = 5, 80  # of a shingle; shared shingles in 100 of both sets that make a link
-GROUPS = 64  # numbers of a count vector
+GROUPS, FINE = 64, 256  # numbers of the count vectors in the tree, and of those that check its pairs
 LEAF = 16  # sets or nodes under a node of the R-tree
 COMMON, COMMON_IN_SLICE = 100_000, 8  # shingles that are put last, at most; repeats that make one a candidate
 
@@ -60,9 +60,9 @@ def _ordered(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(id, text) to (id, n, set_id, counts, first): the size of the text's set
-    of shingles, its hash, its count vector, and its first shingles, one of
-    which any set that is similar enough holds among its own first ones."""
+    """(id, text) to (id, n, set_id, counts, fine, first): the size of the text's
+    set of shingles, its hash, its count vectors, and its first shingles, one
+    of which any set that is similar enough holds among its own first ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def read(batches):
@@ -71,19 +71,22 @@ def shingle_sets(texts: DataFrame, words: int, percent: int, common: np.ndarray)
             for start, end in slices(pc.binary_length(column).to_pylist()):
                 hashes, runs = shingle_hashes(column[start:end].to_pylist(), words)
                 hashes = _ordered(hashes, shared.value)
-                sizes, names, counts, first = [], [], [], []
+                sizes, names, counts, fine, first = [], [], [], [], []
                 for own in np.split(hashes, np.cumsum(runs)[:-1]):
                     own = np.unique(own)
                     sizes.append(len(own))
                     names.append(xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63))
-                    counts.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                    vector = np.bincount((own % np.uint64(FINE)).astype(np.int64), minlength=FINE).astype("<u4")
+                    fine.append(vector.tobytes())
+                    counts.append(vector.reshape(-1, GROUPS).sum(axis=0, dtype="<u4").tobytes())
                     first.append(own[: len(own) - -(-percent * len(own) // 100) + 1])
                 lists = list_array(pa.array(np.concatenate(first).view(np.int64)), [len(f) for f in first])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id")[start:end], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(counts, pa.binary()), lists],
-                    names=["id", "n", "set_id", "counts", "first"])
+                    [batch.column("id")[start:end], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(counts, pa.binary()),
+                     pa.array(fine, pa.binary()), lists],
+                    names=["id", "n", "set_id", "counts", "fine", "first"])
 
-    return texts.select("id", "text").mapInArrow(read, "id bigint, n bigint, set_id bigint, counts binary, first array<bigint>")
+    return texts.select("id", "text").mapInArrow(read, "id bigint, n bigint, set_id bigint, counts binary, fine binary, first array<bigint>")
 
 
 class CountTree:
@@ -125,19 +128,21 @@ class CountTree:
                 pending.append((level - 1, a[real], b[real]))
 
 
-def _vectors(column: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
+def _vectors(column: list[bytes], groups: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype="<u4").reshape(-1, groups).astype(np.int64)
 
 
-def _possible(percent: int):
-    """Whether two sets can be similar enough by the sum of their smaller counts."""
+def _possible(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that can be similar enough by the sum of their smaller counts."""
 
     @F.arrow_udf("boolean")
     def possible(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = _vectors(left.to_pylist()), _vectors(right.to_pylist())
+        a, b = _vectors(left.to_pylist(), FINE), _vectors(right.to_pylist(), FINE)
         return pa.array(np.minimum(a, b).sum(axis=1) * (100 + percent) >= percent * (a + b).sum(axis=1))
 
-    return possible
+    for side in "ab":
+        pairs = pairs.join(vectors.select(F.col("set_id").alias(side), F.col("fine").alias(f"fine_{side}")), side)
+    return pairs.where(possible("fine_a", "fine_b")).select("a", "b")
 
 
 def _still_apart(percent: int):
@@ -147,7 +152,7 @@ def _still_apart(percent: int):
         kept, key = [], None
         def pairs():
             ids = np.array([r[1] for r in kept])
-            for a, b in CountTree(_vectors([r[3] for r in kept]), np.array([r[2] for r in kept])).pairs(percent):
+            for a, b in CountTree(_vectors([r[3] for r in kept], GROUPS), np.array([r[2] for r in kept])).pairs(percent):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
 
         for batch in batches:
@@ -163,8 +168,11 @@ def _still_apart(percent: int):
     return search
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, by comparing them in full."""
+def _linked(pairs: DataFrame, owners: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough, by comparing them in
+    full.  Only texts that a pair may need are moved."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(owners, "set_id").withColumnRenamed("owner", "id")
+    texts = docs.where(sieve(needed, "id")).join(needed, "id")
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -183,10 +191,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
             found.append(100 * both >= percent * (len(a) + len(b) - both))
         return pa.array(found, pa.bool_())
 
-    def side(name):
-        return texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
-
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.where(similar("text_a", "text_b")).select("a", "b").distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -215,22 +222,18 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub <> top")
     blocks = written(keys.join(hubs.select("key", "hub"), "key").dropDuplicates(["key", "set_id"]), "blocks")
 
-    vectors = one.select("set_id", "counts").dropDuplicates(["set_id"])
+    vectors = one.select("set_id", "counts", "fine").dropDuplicates(["set_id"])
     stars = blocks.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    sides = [vectors.select(F.col("set_id").alias(c), F.col("counts").alias(f"counts_{c}")) for c in "ab"]
-    possible = _possible(percent)("counts_a", "counts_b")
-    stars = written(stars.join(sides[0], "a").join(sides[1], "b").where(possible).select("a", "b"), "stars")
-    blocked = blocks.select("set_id").distinct().join(owners, "set_id")
-    used = written(texts.join(blocked.withColumnRenamed("owner", "id"), "id").dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
-    first = written(_linked(stars, used, words, percent), "first-links")
+    stars = written(_possible(stars, vectors, percent), "stars")
+    first = written(_linked(stars, owners, texts, words, percent), "first-links")
 
     label = connected_components(first).withColumnRenamed("node", "set_id")
     named = blocks.join(label, "set_id", "left").select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
     search = named.join(apart, "key").join(vectors.select("set_id", "counts"), "set_id").repartition("key").sortWithinPartitions("key")
     more = search.select("key", "set_id", "component", "counts").mapInArrow(_still_apart(percent), "a bigint, b bigint").distinct()
-    more = written(more.join(stars, ["a", "b"], "left_anti"), "pairs")
-    links = first.unionByName(_linked(more, used, words, percent))
+    more = written(_possible(more.join(stars, ["a", "b"], "left_anti"), vectors, percent), "pairs")
+    links = first.unionByName(_linked(more, owners, texts, words, percent))
 
     ends = [owners.select(F.col("set_id").alias(c), F.col("owner").alias(f"owner_{c}")) for c in "ab"]
     links = links.join(ends[0], "a").join(ends[1], "b").select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"))
