@@ -16,7 +16,7 @@ ALNUM_FOLD = bytes(
 CASE_FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 # Texts handled together inside a task, in bytes; bounds a worker's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 SIEVE_BITS = 1 << 24  # of the filter that tells which rows a join may need

@@ -27,7 +27,7 @@ from .shingles import shingle_hashes
 WORDS, PERCENT = 5, 80  # of a shingle; shared shingles in 100 of both sets that make a link
 GROUPS, FINE = 64, 256  # numbers of the count vectors in the tree, and of those that check its pairs
 LEAF = 16  # sets or nodes under a node of the R-tree
-COMMON, COMMON_IN_SLICE = 100_000, 8  # shingles that are put last, at most; repeats that make one a candidate
+COMMON, COMMON_IN_SLICE = 100_000, 4  # shingles that are put last, at most; repeats that make one a candidate
 
 
 def _columns(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -128,17 +128,17 @@ class CountTree:
                 pending.append((level - 1, a[real], b[real]))
 
 
-def _vectors(column: list[bytes], groups: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype="<u4").reshape(-1, groups).astype(np.int64)
-
-
 def _possible(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that can be similar enough by the sum of their smaller counts."""
 
     @F.arrow_udf("boolean")
     def possible(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = _vectors(left.to_pylist(), FINE), _vectors(right.to_pylist(), FINE)
-        return pa.array(np.minimum(a, b).sum(axis=1) * (100 + percent) >= percent * (a + b).sum(axis=1))
+        found = []
+        for i in range(0, len(left), 1000):
+            a, b = (np.frombuffer(b"".join(side[i : i + 1000].to_pylist()), dtype="<u4").reshape(-1, FINE) for side in (left, right))
+            most, sizes = np.minimum(a, b).sum(axis=1, dtype=np.int64), a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
+            found.append(most * (100 + percent) >= percent * sizes)
+        return pa.array(np.concatenate(found) if found else [], pa.bool_())
 
     for side in "ab":
         pairs = pairs.join(vectors.select(F.col("set_id").alias(side), F.col("fine").alias(f"fine_{side}")), side)
@@ -152,7 +152,8 @@ def _still_apart(percent: int):
         kept, key = [], None
         def pairs():
             ids = np.array([r[1] for r in kept])
-            for a, b in CountTree(_vectors([r[3] for r in kept], GROUPS), np.array([r[2] for r in kept])).pairs(percent):
+            counts = np.frombuffer(b"".join(r[3] for r in kept), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
+            for a, b in CountTree(counts, np.array([r[2] for r in kept])).pairs(percent):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
 
         for batch in batches:

@@ -25,7 +25,7 @@ from .shingles import mixed
 
 LENGTH = 400  # bytes of a passage
 MARK = 32  # bytes of the string that marks a suffix
-SHARD_ROWS = 20_000  # marked suffixes that a task sorts together, besides a mark's own
+SHARD_ROWS = 8_000  # marked suffixes that a task sorts together, besides a mark's own
 
 
 def marks(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,15 +187,14 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     places = written(all_marks.join(shared, "mark").groupBy("text_key").agg(F.collect_set(F.struct("place", "mark")).alias("marks")), "places")
 
     def around(batches):
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        names = ["text_key", "place", "mark", "before", "after"]
         for batch in batches:
-            out = [[], [], [], [], []]
-            for key, text, own in zip(*(batch.column(c).to_pylist() for c in ("text_key", "text", "marks"))):
-                for m in own:
-                    at = m["place"]
-                    for column, value in zip(out, (key, at, m["mark"], text[max(0, at - length + MARK) : at], text[at : at + length])):
-                        column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names=["text_key", "place", "mark", "before", "after"])
+            for key, text, own in zip(*(batch.column(c) for c in ("text_key", "text", "marks"))):
+                key, text, own = key.as_py(), text.as_py(), own.as_py()
+                for i in range(0, len(own), 1000):
+                    rows = [(key, m["place"], m["mark"], text[max(0, m["place"] - length + MARK) : m["place"]], text[m["place"] : m["place"] + length]) for m in own[i : i + 1000]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     suffixes = texts.where(sieve(places, "text_key")).join(places, "text_key").mapInArrow(
         around, "text_key bigint, place bigint, mark bigint, before binary, after binary")
