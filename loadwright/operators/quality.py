@@ -72,21 +72,10 @@ def value_quantiles(measurements: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def approx_distinct_accounts(ledger: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct non-null accounts per (month, site): a HyperLogLog estimate
-    (relative standard error ``rsd``), replaced by the exact count for groups
-    whose estimate is small, so that small counts are exact.  Only the rows
-    of small groups take part in the exact count."""
+def approx_distinct_accounts(ledger: DataFrame) -> DataFrame:
+    """Distinct non-null accounts per (month, site).  Repeats are combined
+    before the shuffle, so the exact count holds for groups of any size."""
     g = ["month", "site"]
     rows = ledger.select(floor_time("day", "month").alias("month"), "site", "account_id")
-    est = rows.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("estimate"),
-    )
-    small = est.where(F.col("estimate") <= exact_below).select(*g)
-    exact = null_safe_join(rows, small, g, "left_semi").groupBy(*g).agg(
-        F.count_distinct("account_id").cast("double").alias("exact")
-    )
-    return null_safe_join(est, exact, g, "left").select(
-        *g, "entries", F.coalesce("exact", "estimate").alias("accounts")
-    )
+    each = rows.groupBy(*g, "account_id").agg(F.count(F.lit(1)).alias("entries"))
+    return each.groupBy(*g).agg(F.sum("entries").alias("entries"), F.count("account_id").cast("double").alias("accounts"))

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 # Quantile-summary accuracy: ranks are exact to within N / ACCURACY.
 ACCURACY = 20_000
-# Groups up to this size are gathered whole (at most this many values).
-SMALL_GROUP = 4 * ACCURACY
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,22 +37,29 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - 3 * eps), min(1.0, 0.5 + 3 * eps)], ACCURACY).alias("_q"),
     )
-    small = F.col("_n") <= SMALL_GROUP
-    stats = stats.select(
-        *groups, "_n",
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[1]).alias("_hi"),
-    )
+    stats = stats.select(*groups, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    # Repeats of a value are one entry with a count.
+    values = base.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    bracket = null_safe_join(base, stats, groups).groupBy(*groups).agg(
+    bracket = null_safe_join(values, stats, groups).groupBy(*groups).agg(
         F.first("_n").alias("_n"),
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_vals"),
+        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.array_sort(F.collect_list(F.when(inside, F.struct("_v", "_c")))).alias("_vals"),
     )
-    klo = F.floor((F.col("_n") + 1) / 2).cast("int") - F.col("_below").cast("int")
-    khi = (F.floor(F.col("_n") / 2) + 1).cast("int") - F.col("_below").cast("int")
-    med: Column = (F.element_at("_vals", klo) + F.element_at("_vals", khi)) / 2
-    return bracket.select(*groups, med.alias(out))
+
+    def at(rank):
+        """The value at a rank from 1, found by adding up counts."""
+        start = F.struct(F.col("_below").cast("bigint").alias("seen"), F.lit(None).cast("double").alias("value"))
+
+        def step(state, entry):
+            seen = state["seen"] + entry["_c"]
+            here = (state["seen"] < rank) & (seen >= rank)
+            return F.struct(seen.alias("seen"), F.when(here, entry["_v"].cast("double")).otherwise(state["value"]).alias("value"))
+
+        return F.aggregate("_vals", start, step, lambda state: state["value"])
+
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor((F.col("_n") + 2) / 2)
+    return bracket.select(*groups, ((at(low) + at(high)) / 2).alias(out))
 
 
 def median_and_mad(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

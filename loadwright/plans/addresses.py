@@ -27,7 +27,7 @@ from ..functions import (
 from ..functions.times import UNITS, format_wall_clock
 from ..operators.loads import audit_columns, load_upsert
 from ..schema import TableSchema, cast_text, conform, rename_columns
-from ..sinks.files import publish
+from ..sinks.files import publish, table_exists
 
 # Sentinel values that stand for "no value" in the address export.
 ADDRESS_SENTINELS = ("", "[NULL]", "-1", -1)
@@ -148,7 +148,7 @@ def output_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
 def account_id(ref) -> "F.Column":
     """Account number text -> positive integer, else null."""
     s = strip_space(ref)
-    n = F.when(s.rlike(r"\A\d{1,18}\z"), s.cast("bigint"))
+    n = F.when(s.rlike(r"\A\d+\z"), s.try_cast("bigint"))
     return F.when(n > 0, n)
 
 
@@ -208,9 +208,9 @@ def address_dimension_upsert(spark: SparkSession, sf_dir: str, target: str | Non
         F.lit(None).cast("timestamp_ntz").alias(created), F.lit(None).cast("timestamp_ntz").alias(updated),
     )
     stage = audit_columns(stage, now, created, updated)
-    empty = spark.createDataFrame([], stage.schema)
-    dim = load_upsert(empty, stage, ["account_id"], created, updated)
     target = target or scratch_path(spark, "address_dim")
+    held = spark.read.parquet(target) if table_exists(spark, target) else spark.createDataFrame([], stage.schema)
+    dim = load_upsert(held, stage, ["account_id"], created, updated)
     publish(dim, target)
     return spark.read.parquet(target)
 

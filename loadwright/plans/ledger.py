@@ -22,7 +22,7 @@ from ..operators.loads import (
 from ..operators.quality import approx_distinct_accounts as _approx_distinct
 from ..operators.rollups import ledger_monthly_rollup, ledger_rollup_sql
 from ..schema import TableSchema, conform, conform_to_target
-from ..sinks.files import append, publish
+from ..sinks.files import append, publish, table_exists
 
 STAGE_ONLY = ("stage_row", "load_id", "loaded_at", "batch_day", "batch_site")
 
@@ -231,14 +231,15 @@ def sql_scan_params(spark, sf_dir, site="harbor-east-01", start="2024-03-01", en
 
 
 def rollup_load(spark, sf_dir, now=None, target: str | None = None):
-    """Monthly ledger roll-up upserted on (month, site, metric)."""
+    """Monthly ledger roll-up upserted on (month, site, metric) into the table
+    at ``target``, which is new if it is not there yet."""
     r = ledger_monthly_rollup(ledger(spark, sf_dir)).withColumns(
         {"dw_created": F.lit(None).cast("timestamp_ntz"), "dw_updated": F.lit(None).cast("timestamp_ntz")}
     )
     r = audit_columns(r, now)
-    empty = spark.createDataFrame([], r.schema)
-    out = load_upsert(empty, r, ["month", "site", "metric"])
     target = target or scratch_path(spark, "ledger_monthly")
+    held = spark.read.parquet(target) if table_exists(spark, target) else spark.createDataFrame([], r.schema)
+    out = load_upsert(held, r, ["month", "site", "metric"])
     publish(out, target)
     return spark.read.parquet(target)
 

@@ -14,6 +14,7 @@ stores a rename is a copy.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable
 
@@ -74,6 +75,23 @@ def _sibling(path: str, tag: str) -> str:
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a published table is there.  If a replacement stopped after the
+    old version was set aside and before the new one was in place, the newest
+    version set aside is put back first, so a restart goes on from it."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return True
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder = _fs(spark, parent)[1]
+    aside = [s for s in fs.listStatus(folder) if s.getPath().getName().startswith(f".{name}.previous-")] if fs.exists(folder) else []
+    if not aside:
+        return False
+    newest = max(aside, key=lambda s: s.getPath().getName())
+    rename(spark, newest.getPath().toString(), path)
+    return True
+
+
 def publish(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterable[str] = (), **options) -> str | None:
     """Replace the table at ``path`` with ``df`` all or nothing.
 
@@ -90,8 +108,8 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterab
         writer = writer.partitionBy(*cols)
     writer.save(staging)
     previous = None
-    if exists(spark, path):
-        previous = _sibling(path, "previous")
+    if table_exists(spark, path):
+        previous = _sibling(path, f"previous-{time.time_ns():020d}")
         rename(spark, path, previous)
     rename(spark, staging, path)
     return previous
