@@ -123,16 +123,20 @@ def repeated(before: list[bytes], after: list[bytes], shard: np.ndarray, length:
 
 
 def _spans(length: int):
-    """Marked suffixes, sorted by mark, to the repeated bytes of their texts."""
+    """Distinct surroundings of marks, sorted by mark, to the bytes of them that are repeated."""
 
     def search(batches):
         kept, size = [], 0
         def found():
             rows = pa.Table.from_batches(kept)
             left, right = repeated(rows["before"].to_pylist(), rows["after"].to_pylist(), np.unique(rows["mark"].to_numpy(), return_inverse=True)[1], length)
-            hit, place = left >= 0, rows["place"].to_numpy()
+            before, after = (pc.binary_length(rows[c]).to_numpy() for c in ("before", "after"))
+            equal = (rows["copies"].to_numpy() > 1) & (before + after >= length)  # repeated as far as they go
+            left, right = np.where(equal, before, left), np.where(equal, after, right)
+            hit = left >= 0
             return pa.RecordBatch.from_arrays(
-                [pa.array(rows["text_key"].to_numpy()[hit]), pa.array((place - left)[hit]), pa.array((place + right)[hit])], names=["text_key", "first", "last"])
+                [pa.array(rows[c].to_numpy()[hit]) for c in ("mark", "around")] + [pa.array(left[hit], pa.int64()), pa.array(right[hit], pa.int64())],
+                names=["mark", "around", "left", "right"])
 
         for batch in batches:
             mark = batch.column("mark").to_numpy()
@@ -198,7 +202,12 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
 
     suffixes = texts.where(sieve(places, "text_key")).join(places, "text_key").mapInArrow(
         around, "text_key bigint, place bigint, mark bigint, before binary, after binary")
-    spans = suffixes.repartition("mark").sortWithinPartitions("mark").mapInArrow(_spans(length), "text_key bigint, first bigint, last bigint")
+    # Copies have the same surroundings, which are sorted once however many there are.
+    suffixes = suffixes.withColumn("around", F.xxhash64("before", "after"))
+    distinct = suffixes.groupBy("mark", "around", "before", "after").agg(F.count("*").alias("copies"))
+    extents = distinct.repartition("mark").sortWithinPartitions("mark").mapInArrow(_spans(length), "mark bigint, around bigint, left bigint, right bigint")
+    spans = suffixes.select("text_key", "place", "mark", "around").join(extents, ["mark", "around"]).select(
+        "text_key", F.expr("place - left").alias("first"), F.expr("place + right").alias("last"))
     spans = written(spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
 
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
