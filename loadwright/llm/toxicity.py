@@ -34,6 +34,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _summed(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Row sums of ``values`` by place, for places from 0 to ``size``."""
+    order = np.argsort(places, kind="stable")
+    placed = places[order]
+    starts = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
+    out = np.zeros((size, values.shape[-1]), dtype=values.dtype)
+    out[placed[starts]] = np.add.reduceat(values[order], starts)
+    return out
+
+
 class WordInputs:
     """Distinct words as rows of the word table and of the letter-pair table."""
 
@@ -84,11 +94,15 @@ class Network:
         means = np.add.reduceat(self.w["pairs"][words.pairs], words.starts) / words.sizes[:, None].astype(np.float32)
         return self.w["words"][words.rows] + means
 
-    def run(self, gates: np.ndarray, trace: list | None = None):
-        """Scores of windows from the inputs' share of the gates, (time, direction, window, 3 units)."""
-        n, h = UNITS, np.zeros((2, gates.shape[2], UNITS), dtype=np.float32)
-        states = np.empty((len(gates), *h.shape), dtype=np.float32)
-        for t, g in enumerate(gates):
+    def run(self, share: np.ndarray, rows: np.ndarray, trace: list | None = None):
+        """Scores of windows, given as numbers of distinct inputs, from the
+        inputs' share of the gates (direction, input, 3 units).  The second
+        direction reads the windows backwards."""
+        n, h = UNITS, np.zeros((2, len(rows), UNITS), dtype=np.float32)
+        states = np.empty((rows.shape[1], *h.shape), dtype=np.float32)
+        ahead = np.ascontiguousarray(rows.T)
+        for t in range(len(states)):
+            g = np.stack([share[0].take(ahead[t], axis=0), share[1].take(ahead[-1 - t], axis=0)])
             r = h @ self.w["state"]
             both = _sigmoid(g[..., : 2 * n] + r[..., : 2 * n])
             keep, reset = both[..., :n], both[..., n:]
@@ -103,22 +117,15 @@ class Network:
         pooled = (weight[..., None] * joined).sum(axis=0)
         return pooled @ self.w["output"] + self.w["level"], joined, weight, pooled
 
-    def _gates(self, inputs: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Gate shares of distinct inputs laid out along the windows, the second direction backwards."""
-        share = inputs @ self.w["input"] + self.w["bias"]
-        return np.stack([share[0][rows.T], share[1][rows.T[::-1]]], axis=1)
-
     def window_scores(self, words: list[bytes], rows: np.ndarray, batch: int = 2048) -> np.ndarray:
-        inputs = self.inputs(WordInputs(words))
-        share = inputs @ self.w["input"] + self.w["bias"]
-        parts = (rows[i : i + batch].T for i in range(0, len(rows), batch))
-        return np.concatenate([self.run(np.stack([share[0][r], share[1][r[::-1]]], axis=1))[0] for r in parts])
+        share = self.inputs(WordInputs(words)) @ self.w["input"] + self.w["bias"]
+        return np.concatenate([self.run(share, rows[i : i + batch])[0] for i in range(0, len(rows), batch)])
 
     def gradients(self, words: WordInputs, rows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean logistic loss over windows."""
         w, n, trace = self.w, UNITS, []
         inputs = self.inputs(words)
-        logits, joined, weight, pooled = self.run(self._gates(inputs, rows), trace)
+        logits, joined, weight, pooled = self.run(inputs @ w["input"] + w["bias"], rows, trace)
         d = ((_sigmoid(logits) - labels) / len(labels)).astype(np.float32)
         d_pooled = d[:, None] * w["output"]
         d_weight = (joined * d_pooled).sum(axis=-1)
@@ -138,14 +145,13 @@ class Network:
             out["state"] += h.transpose(0, 2, 1) @ d_recall
             dh = dh * keep + d_recall @ w["state"].transpose(0, 2, 1)
         out["bias"] = d_gates.sum(axis=(0, 2))[:, None]
-        share = np.zeros((2, len(inputs), 3 * n), dtype=np.float32)
-        np.add.at(share[0], rows.T, d_gates[:, 0])
-        np.add.at(share[1], rows.T[::-1], d_gates[:, 1])
+        both = d_gates[:, 0], d_gates[::-1, 1]
+        share = np.stack([_summed(g.reshape(-1, 3 * n), rows.T.ravel(), len(inputs)) for g in both])
         out["input"] = inputs.T @ share
         d_inputs = (share @ w["input"].transpose(0, 2, 1)).sum(axis=0)
-        out["words"], out["pairs"] = np.zeros_like(w["words"]), np.zeros_like(w["pairs"])
-        np.add.at(out["words"], words.rows, d_inputs)
-        np.add.at(out["pairs"], words.pairs, np.repeat(d_inputs / words.sizes[:, None], words.sizes, axis=0))
+        out["words"] = _summed(d_inputs, words.rows, WORDS)
+        shares = (d_inputs / words.sizes[:, None]).astype(np.float32)
+        out["pairs"] = _summed(np.repeat(shares, words.sizes, axis=0), words.pairs, PAIRS)
         return out
 
 
