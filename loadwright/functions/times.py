@@ -187,9 +187,11 @@ def floor_time_by(wall, period) -> Column:
     return out
 
 
-def offset_text(wall, zone) -> Column:
-    """UTC offset (``+hhmm``) of ``zone`` at a wall-clock time."""
-    diff_min = ((ntz_micros(wall) - ntz_micros(wall_clock_to_utc(wall, zone))) / 60_000_000).cast("int")
+def offset_text(wall, utc) -> Column:
+    """UTC offset (``+hhmm``) between a zone's wall-clock time and the UTC time
+    of the same instant; the instant tells the two passes of the repeated
+    autumn hour apart."""
+    diff_min = ((ntz_micros(wall) - ntz_micros(utc)) / 60_000_000).cast("int")
     sign = F.when(diff_min < 0, F.lit("-")).otherwise(F.lit("+"))
     a = F.abs(diff_min)
     return F.format_string("%s%02d%02d", sign, (a / 60).cast("int"), a % 60)

@@ -2,7 +2,7 @@
 
 Each strategy is a pure function ``(target, stage, ...) -> DataFrame`` giving
 the table after the load; publishing it is a separate step
-(:mod:`loadwright.sinks.tables`).  Keys compare with SQL ``=``: a null key
+(:mod:`loadwright.sinks.files`).  Keys compare with SQL ``=``: a null key
 never matches, so it is never updated and always inserted.
 """
 
@@ -132,36 +132,27 @@ def one_row_per_key(stage: DataFrame, keys: Sequence[str], order_by: Sequence[st
     return keyed.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*").select(*cols)
 
 
-def _merge(
-    target: DataFrame,
-    stage: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    created_col: str,
-    updated_col: str,
-    order_by: Sequence[str] | None,
-) -> DataFrame:
+def _counted(target: DataFrame, stage: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None) -> DataFrame:
+    """The staged rows that count, one per key, with the target's columns."""
     if not keys:
         raise SchemaError("update and upsert need a primary key")
     for k in keys:
         if k not in target.columns or k not in stage.columns:
             raise SchemaError(f"key column {k!r} missing from target or stage")
     cols = target.columns
-    staged = one_row_per_key(stage.select(*cols, *[c for c in (order_by or []) if c not in cols]), keys, order_by)
-    s = staged.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in cols if c not in keys], F.lit(True).alias("_s_hit"))
-    t = target.withColumn("_t_hit", F.lit(True))
-    j = t.join(s, list(keys), how)
-    hit = F.coalesce(F.col("_s_hit"), F.lit(False))
-    thit = F.coalesce(F.col("_t_hit"), F.lit(False))
-    out = []
-    for c in cols:
-        if c in keys:
-            out.append(F.col(c))
-        elif c == created_col:
-            out.append(F.when(thit, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
-        else:
-            out.append(F.when(hit, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
-    return j.select(*out)
+    extra = [c for c in (order_by or []) if c not in cols]
+    return one_row_per_key(stage.select(*cols, *extra), keys, order_by).select(*cols)
+
+
+def _updated(target: DataFrame, counted: DataFrame, keys: Sequence[str], created_col: str) -> DataFrame:
+    """Target rows with the values of the staged row of their key.  Rows with
+    a null key stay out of the join, where they would share one partition."""
+    values = [c for c in target.columns if c not in (*keys, created_col)]
+    staged = counted.select(*keys, F.struct(*values).alias("_staged"))
+    hit = F.col("_staged").isNotNull()
+    new = {c: F.when(hit, F.col(f"_staged.{c}")).otherwise(F.col(c)).alias(c) for c in values}
+    joined = target.where(~_null_key(keys)).join(staged, list(keys), "left")
+    return joined.select(*[new.get(c, F.col(c)) for c in target.columns]).unionByName(target.where(_null_key(keys)))
 
 
 def load_update(
@@ -175,7 +166,7 @@ def load_update(
     """Matched target rows take every staged column except the key and the
     created stamp (nulls are copied).  Unmatched staged rows are dropped; the
     row count never changes."""
-    return _merge(target, stage, keys, "left", created_col, updated_col, order_by)
+    return _updated(target, _counted(target, stage, keys, order_by), keys, created_col)
 
 
 def load_upsert(
@@ -187,10 +178,13 @@ def load_upsert(
     order_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Update matched keys, insert absent ones, and insert every staged row
-    with a null key.  One full outer join on the key does both."""
-    merged = _merge(target, stage, keys, "full_outer", created_col, updated_col, order_by)
+    with a null key.  Every join has the staged keys on one side, so a small
+    stage is broadcast and the target is not shuffled."""
+    counted = _counted(target, stage, keys, order_by)
+    present = target.select(*keys).join(counted.select(*keys), list(keys), "left_semi")
+    absent = counted.join(present, list(keys), "left_anti")
     null_rows = stage.where(_null_key(keys)).select(*target.columns)
-    return merged.unionByName(null_rows)
+    return _updated(target, counted, keys, created_col).unionByName(absent).unionByName(null_rows)
 
 
 def apply_strategy(

@@ -16,7 +16,7 @@ from ..operators import quality as Q
 from ..operators import rollups as R
 from ..operators.loads import audit_columns, load_replace_partition, load_upsert
 from ..sinks.files import append as append_table
-from ..sinks.files import publish
+from ..sinks.files import publish, table_exists
 from ..sinks.points import write_points
 
 YEAR_START = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
@@ -95,11 +95,14 @@ def sensor_daily_rollup_refresh(spark, sf_dir, now=None, target: str | None = No
     return spark.read.parquet(target).drop("day_key")
 
 
-def hourly_sensor_rollup_upsert(spark, sf_dir, now=None):
-    """Hourly roll-up upserted on (site, sensor, hour_at) into an empty table."""
+def hourly_sensor_rollup_upsert(spark, sf_dir, now=None, target: str | None = None):
+    """Hourly roll-up upserted on (site, sensor, hour_at) into the table at
+    ``target``, which is new if it is not there yet."""
     stage = _stamp(R.hourly_rollup(measurements(spark, sf_dir)), now)
-    empty = spark.createDataFrame([], stage.schema)
-    return load_upsert(empty, stage, ["site", "sensor", "hour_at"])
+    target = target or scratch_path(spark, "sensor_hourly")
+    held = spark.read.parquet(target) if table_exists(spark, target) else spark.createDataFrame([], stage.schema)
+    publish(load_upsert(held, stage, ["site", "sensor", "hour_at"]), target)
+    return spark.read.parquet(target)
 
 
 def measurement_dedupe(spark, sf_dir):

@@ -8,23 +8,16 @@ from pyspark.sql.types import StructType
 
 
 def rows_scan(rows: DataFrame, attributes: str = "attributes", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows whose keys differ (a ``map<string,string>`` per row) as one table
-    over the union of their keys; a row lacking a key gets null.
+    """Rows whose keys differ (a ``map<string,string>`` per row) over the union
+    of their keys, in long form: one row per input row and key, with a null
+    value where the row lacks the key.
 
-    The union of keys is discovered first (distinct key names only, like
-    schema inference), then every row is projected onto it.
+    Keys are values here, not column names, so they come back verbatim, even
+    with dots or differing only in case.  Their distinct names stay in Spark.
     """
-    names = [r[0] for r in rows.select(F.explode(F.map_keys(attributes))).distinct().orderBy(F.col("col")).collect()]
-    m = F.col(attributes)
-    return rows.select(*keep, *[F.try_element_at(m, F.lit(k)).alias(k) for k in names])
-
-
-def rows_long(table: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Unpivot a wide table to (keep..., key, value) over all its other columns."""
-    value_cols = [c for c in table.columns if c not in keep]
-    if not value_cols:
-        return table.select(*keep, F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")).limit(0)
-    return table.unpivot(list(keep), value_cols, "key", "value")
+    names = rows.select(F.explode(F.map_keys(attributes)).alias("key")).agg(F.array_sort(F.collect_set("key")))
+    paired = rows.select(*keep, F.col(attributes).alias("_own"), F.explode(names.scalar()).alias("key"))
+    return paired.select(*keep, "key", F.try_element_at("_own", F.col("key")).alias("value"))
 
 
 def empty_scan(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -100,3 +100,11 @@ def test_repeated_staged_key_takes_largest_order(spark):
     s = spark.createDataFrame([(d(2), 11, 7, None, None, 2), (d(2), 11, 8, None, None, 1)], schema)
     out = load_upsert(t, audit_columns(s, NOW), ["id"], order_by=["stage_row"])
     assert sorted((r.id, r.value) for r in out.collect()) == [(10, 1), (11, 7), (12, 3)]
+
+
+def test_null_keys_of_the_target_stay_and_a_small_stage_is_not_shuffled(spark):
+    t = target(spark, [(1, None, 1), (1, None, 2), (2, 11, 3)])
+    s = stage(spark, [(5, 11, 7), (6, 14, 8)])
+    out = load_upsert(t, s, ["id"])
+    assert sorted(((r.id or 0), r.value) for r in out.collect()) == [(0, 1), (0, 2), (11, 7), (14, 8)]
+    assert "FullOuter" not in out._jdf.queryExecution().toString()
