@@ -21,16 +21,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import read_table
-from .common import list_array, packed
+from .common import list_array, packed, slices, spread
 
 CHUNK = 32_768  # characters that are encoded in one piece of work
 REMEMBERED = 300_000  # words whose pieces a task keeps at hand
+TOGETHER = 64  # characters of the longest words that are worked on together
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # of the hash of a string's characters
 _WORDS = re.compile(" *[^ ]+| +")
 
 
@@ -65,6 +68,8 @@ class Vocabulary:
             self.texts.append(text)
         if merged:
             self.scores[list(self.ids.values())] -= math.log(math.log(len(self.ids)) + 0.5772)
+        # Sums of such multiples are exact, so that ties are the same wherever a text is cut.
+        self.scores = np.round(self.scores * 2**20) / 2**20
         # A character without a piece is written as its bytes; the first of them has the cost.
         self.unknown = self.scores.min() - 10
         self.scores[self.bytes[[b for b in range(256) if not 128 <= b < 192]]] = self.unknown
@@ -73,6 +78,21 @@ class Vocabulary:
         self.begins |= {p: (i, float(self.scores[i])) for p, i in self.ids.items()}
         self.pairs = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.longest = max(map(len, self.ids))
+        # The same and single bytes sorted by hash, for looking up many strings at once; the last stands for none.
+        hashed = {chr(b): self.bytes[b] for b in range(1, 128)} | self.ids
+        hashes = np.zeros(len(hashed), dtype=np.uint64)
+        for letters in np.array(list(hashed)).view("<u4").reshape(len(hashes), -1).T.astype(np.uint64):
+            hashes = np.where(letters > 0, hashes * _FACTOR + letters + np.uint64(1), hashes)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.hashed_ids = np.append(np.array(list(hashed.values()), dtype=np.int32)[order], np.int32(-1))
+        self.hashed_scores = np.append(self.scores[self.hashed_ids[:-1]], -np.inf)
+        self.held = np.zeros(1 << 20, dtype=bool)
+        self.held[hashes >> np.uint64(44)] = True
+        # All pieces' bytes on end.
+        self.sizes = np.array([len(t) for t in self.texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(self.texts), dtype=np.uint8)
         # No piece goes on after a word, so that words are independent.
         self.by_word = not any(" " in p.lstrip(" ") for p in self.ids)
 
@@ -87,6 +107,18 @@ class Vocabulary:
         if not found:
             yield end - 1, None, self.unknown
 
+    def decode(self, lists: pa.Array) -> list[str]:
+        """The texts of lists of piece numbers."""
+        texts, counts = [], pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = np.cumsum(counts)
+        ids = lists.flatten().to_numpy()
+        for start, end in slices(4 * counts):
+            own = ids[ends[start] - counts[start] : ends[end - 1]]
+            data = self.joined[spread(self.starts[own], self.sizes[own])].tobytes()
+            stops = np.append(0, np.cumsum(self.sizes[own]))[ends[start:end] - ends[start] + counts[start]].tolist()
+            texts += [data[a:b].decode(errors="replace").removeprefix(self.prefix) for a, b in zip([0, *stops], stops)]
+        return texts
+
     def words(self, text: str) -> list[str]:
         if not self.by_word:
             return [text] if text else []
@@ -109,7 +141,7 @@ class Encoder(dict):
                 parts.append(word[first:i])
                 first = i
         found = b"".join([self[p] for p in parts] + [self[word[first:]]]) if parts else self._best(word)
-        if len(self) < REMEMBERED:
+        if len(self) < 2 * REMEMBERED:
             self[word] = found
         return found
 
@@ -135,8 +167,57 @@ class Encoder(dict):
             end = start
         return np.array(path[::-1], dtype=np.int32).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.vocabulary.words(text)))
+    def learn(self, words: set[str]) -> None:
+        """Find the best pieces of many words at once, place by place.  Long
+        words and those with characters of several bytes without a piece are left out."""
+        words = sorted((w for w in words if len(w) <= TOGETHER), key=len, reverse=True)
+        if not words:
+            return
+        v, sizes, columns = self.vocabulary, np.array([len(w) for w in words]), np.arange(len(words))
+        width, none = int(sizes[0]), len(v.hashes)
+        letters = np.array(words).view("<u4").reshape(len(words), width).T.astype(np.uint64) + np.uint64(1)
+        best = np.zeros((width + 1, len(words)))
+        piece, size = np.zeros((2, width + 1, len(words)), dtype=np.int32)
+        hashes = np.zeros((v.longest, len(words)), dtype=np.uint64)  # of the last 1, 2, ... characters
+        known = np.ones(len(words), dtype=bool)
+        for end in range(1, width + 1):
+            n, rows = int(np.searchsorted(-sizes, -end, side="right")), min(end, v.longest)
+            hashes[1:rows, :n] = hashes[: rows - 1, :n]
+            hashes[0, :n] = 0
+            own = hashes[:rows, :n] * _FACTOR + letters[end - 1, :n]
+            hashes[:rows, :n] = own
+            maybe = np.flatnonzero(v.held[own >> np.uint64(44)])
+            wanted = own.ravel()[maybe]
+            place = np.minimum(np.searchsorted(v.hashes, wanted), none - 1)
+            found = np.full(rows * n, none, dtype=np.int32)
+            found[maybe] = np.where(v.hashes[place] == wanted, place, none)
+            found = found.reshape(rows, n)
+            known[:n] &= found[0] < none
+            scores = v.hashed_scores[found] + best[end - rows : end, :n][::-1]
+            take = rows - 1 - scores[::-1].argmax(axis=0)  # of equal ones the longest piece
+            best[end, :n] = scores[take, columns[:n]]
+            piece[end, :n], size[end, :n] = found[take, columns[:n]], take + 1
+        path, ends = np.full((len(words), width), none), sizes.copy()
+        for step in range(width - 1, -1, -1):
+            live = np.flatnonzero(ends)
+            if not len(live):
+                break
+            path[live, step] = piece[ends[live], live]
+            ends[live] -= size[ends[live], live]
+        used = path < none
+        data = v.hashed_ids[path[used]].tobytes()
+        stops = (4 * np.cumsum(used.sum(axis=1))).tolist()
+        self.update((w, data[a:b]) for w, a, b, ok in zip(words, [0, *stops], stops, known.tolist()) if ok)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found = []
+        for start, end in slices([len(t) for t in texts]):
+            words = [self.vocabulary.words(t) for t in texts[start:end]]
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self.learn(set().union(*words).difference(self))
+            found += [b"".join(map(self.__getitem__, own)) for own in words]
+        return found
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The max-plus matrix of a chunk of ``size`` characters, which are
@@ -190,14 +271,12 @@ def _codecs(spark: SparkSession, model: bytes):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = _encoder(shared.value)
-        found = [own.encode(t.as_py()) for t in texts]
+        found = own.encode(texts.to_pylist())
         return list_array(pa.array(np.frombuffer(b"".join(found), dtype=np.int32)), [len(f) // 4 for f in found])
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        v = _encoder(shared.value).vocabulary
-        texts = [b"".join(map(v.texts.__getitem__, ids.as_py() or ())) for ids in lists]
-        return pa.array([t.decode(errors="replace").removeprefix(v.prefix) for t in texts], pa.string())
+        return pa.array(_encoder(shared.value).vocabulary.decode(lists), pa.string())
 
     @F.arrow_udf("array<double>")
     def transfer(texts: pa.Array, sizes: pa.Array) -> pa.Array:

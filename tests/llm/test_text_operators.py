@@ -168,6 +168,13 @@ def test_pieces_restore_texts_and_do_not_depend_on_chunks(spark):
     assert totals[0] == totals[1] == totals[2]
 
 
+def test_words_found_together_have_the_pieces_of_words_found_alone():
+    vocabulary = pieces.Vocabulary(pieces.read_model())
+    made_up = [t or "" for _, t in made_up_texts()] + [" a\0b \0a", " end.\n\nNext\t&&&", " 🤷 日本語 naïve " + "ab" * 300, "  x  y "]
+    alone, together = pieces.Encoder(vocabulary), pieces.Encoder(vocabulary)
+    assert together.encode(made_up) == [b"".join(alone[w] for w in vocabulary.words(t)) for t in made_up]
+
+
 def test_licence_statistics_and_spans():
     automaton, draw = licences.NoticeAutomaton(), random.Random(1)
     notices = [[automaton.words[w] for w in ALNUM.findall(low(t)) for w in [w.encode()]] for t in [*licences.NOTICES.values(), *licences.PHRASES]]
