@@ -29,8 +29,8 @@ from ..config import read_table
 from .common import list_array, packed, slices, spread
 
 CHUNK = 32_768  # characters that are encoded in one piece of work
-REMEMBERED = 300_000  # words whose pieces a task keeps at hand
-TOGETHER = 64  # characters of the longest words that are worked on together
+REMEMBERED = 100_000  # words whose pieces a task keeps at hand
+TOGETHER, LEARNED = 64, 10_000  # characters of the longest words that are worked on together; words at a time
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)  # of the hash of a string's characters
@@ -168,11 +168,16 @@ class Encoder(dict):
         return np.array(path[::-1], dtype=np.int32).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Find the best pieces of many words at once, place by place.  Long
-        words and those with characters of several bytes without a piece are left out."""
-        words = sorted((w for w in words if len(w) <= TOGETHER), key=len, reverse=True)
-        if not words:
-            return
+        """Make the pieces of many words known.  Long words and those with
+        characters of several bytes without a piece are left for later."""
+        if len(self) >= REMEMBERED:
+            self.clear()
+        new = sorted((w for w in words.difference(self) if len(w) <= TOGETHER), key=len, reverse=True)
+        for start in range(0, len(new), LEARNED):
+            self._learn(new[start : start + LEARNED])
+
+    def _learn(self, words: list[str]) -> None:
+        """Find the best pieces of words, longest first, place by place."""
         v, sizes, columns = self.vocabulary, np.array([len(w) for w in words]), np.arange(len(words))
         width, none = int(sizes[0]), len(v.hashes)
         letters = np.array(words).view("<u4").reshape(len(words), width).T.astype(np.uint64) + np.uint64(1)
@@ -209,33 +214,43 @@ class Encoder(dict):
         stops = (4 * np.cumsum(used.sum(axis=1))).tolist()
         self.update((w, data[a:b]) for w, a, b, ok in zip(words, [0, *stops], stops, known.tolist()) if ok)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         found = []
-        for start, end in slices([len(t) for t in texts]):
-            words = [self.vocabulary.words(t) for t in texts[start:end]]
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self.learn(set().union(*words).difference(self))
+        for start, end in slices(pc.binary_length(texts).to_pylist()):
+            words = [self.vocabulary.words(t) for t in texts[start:end].to_pylist()]
+            self.learn(set().union(*words))
             found += [b"".join(map(self.__getitem__, own)) for own in words]
         return found
 
+    def _score(self, found: list[bytes]) -> float:
+        return self.vocabulary.scores[np.frombuffer(b"".join(found), dtype=np.int32)].sum()
+
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The max-plus matrix of a chunk of ``size`` characters, which are
         followed in ``text`` by as many more as a piece can reach over."""
         v, n = self.vocabulary, self.vocabulary.longest
         reach = np.full((len(text) + n + 1, n), -np.inf)  # place, overhang at the start
         reach[np.arange(n), np.arange(n)] = 0
-        place = 0
-        for word in v.words(text):
+        words, inside = v.words(text), []
+        first = last = place = 0
+        self.learn(set(words))
+        for word in words:
             end = place + len(word)
-            if place >= n and end <= size:  # inside: all paths meet at its ends
-                reach[end] = reach[place] + v.scores[np.frombuffer(self[word], dtype=np.int32)].sum()
+            if place >= n and end <= size:  # all paths meet at the ends of such words
+                first = first if inside else place
+                inside.append(self[word])
+                last = end
             else:
+                if inside:
+                    reach[last] = reach[first] + self._score(inside)
+                    inside = []
                 for to in range(place + 1, end + 1):
                     for start, _, score in v.steps(text, to):
                         if start < size:  # later ones are the next chunk's
                             np.maximum(reach[to], reach[start] + score, out=reach[to])
             place = end
+        if inside:
+            reach[last] = reach[first] + self._score(inside)
         return reach[size : size + n].T
 
 
@@ -271,7 +286,7 @@ def _codecs(spark: SparkSession, model: bytes):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = _encoder(shared.value)
-        found = own.encode(texts.to_pylist())
+        found = own.encode(texts)
         return list_array(pa.array(np.frombuffer(b"".join(found), dtype=np.int32)), [len(f) // 4 for f in found])
 
     @F.arrow_udf("string")

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,7 +173,7 @@ def test_words_found_together_have_the_pieces_of_words_found_alone():
     vocabulary = pieces.Vocabulary(pieces.read_model())
     made_up = [t or "" for _, t in made_up_texts()] + [" a\0b \0a", " end.\n\nNext\t&&&", " 🤷 日本語 naïve " + "ab" * 300, "  x  y "]
     alone, together = pieces.Encoder(vocabulary), pieces.Encoder(vocabulary)
-    assert together.encode(made_up) == [b"".join(alone[w] for w in vocabulary.words(t)) for t in made_up]
+    assert together.encode(pa.array(made_up)) == [b"".join(alone[w] for w in vocabulary.words(t)) for t in made_up]
 
 
 def test_licence_statistics_and_spans():
