@@ -8,7 +8,9 @@ Equal passages mark the same place, so sorting only the marked suffixes, in
 shards by that string, finds every repeat.  In a shard the text after and
 before each mark is sorted by refining ties, as Larsson and Sadakane do, and
 common prefixes of neighbours then tell, for each offset of a passage around
-its mark, which passages are the same.
+its mark, which passages are the same.  A mark in very many places would be too
+much for one shard: its passages are hashed and counted instead, which gathers
+none of them.
 """
 
 from __future__ import annotations
@@ -25,7 +27,19 @@ from .shingles import mixed
 
 LENGTH = 400  # bytes of a passage
 MARK = 32  # bytes of the string that marks a suffix
-SHARD_ROWS = 8_000  # marked suffixes that a task sorts together, besides a mark's own
+SHARD_ROWS = 8_000  # marked suffixes that a task sorts together; a mark of more is counted by hash
+
+
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each run of ``length`` bytes."""
+    def joined(ahead):
+        return hashes[: len(hashes) - ahead] * np.uint64(0x9E3779B97F4A7C15) + (hashes[ahead:] ^ (hashes[ahead:] >> np.uint64(29)))
+
+    hashes, size = mixed(data.astype(np.uint64) + np.uint64(1)), 1
+    while size * 2 <= length:  # of twice as many bytes each time
+        hashes = joined(size)
+        size *= 2
+    return mixed(joined(length - size) if size < length else hashes)
 
 
 def marks(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,11 +51,7 @@ def marks(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     if not len(passages):
         none = np.zeros(0, dtype=np.int64)
         return none, none, none
-    hashes, size = mixed(data.astype(np.uint64) + np.uint64(1)), 1
-    while size < MARK:  # of twice as many bytes each time
-        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + (hashes[size:] ^ (hashes[size:] >> np.uint64(29)))
-        size *= 2
-    hashes = mixed(hashes)
+    hashes = _hashes(data, MARK)
     # The smallest hash, and of equal ones the first, in its upper and lower bits.
     least = (hashes >> np.uint64(36) << np.uint64(36)) | np.arange(len(hashes), dtype=np.uint64)
     width, size = length - MARK + 1, 1
@@ -161,6 +171,31 @@ def _spans(length: int):
     return search
 
 
+def _passages(length: int):
+    """Surroundings of marks to the hash of each passage around the mark, with
+    the number of its bytes that are left of the mark."""
+
+    def split(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                rows = batch.slice(start, 500)
+                before, after = (pc.binary_length(rows.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("before", "after"))
+                sizes = before + after
+                count = np.maximum(sizes - length + 1, 0)
+                if not count.any():
+                    continue
+                data = b"".join(t for pair in zip(rows.column("before").to_pylist(), rows.column("after").to_pylist()) for t in pair)
+                place = spread(np.cumsum(sizes) - sizes, count)
+                own = pa.array(np.repeat(np.arange(len(rows)), count))
+                left = np.repeat(before, count) - spread(np.zeros(len(rows), dtype=np.int64), count)
+                passage = _hashes(np.frombuffer(data, dtype=np.uint8), length)[place].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c).take(own) for c in ("mark", "around", "copies")), pa.array(left), pa.array(passage)],
+                    names=["mark", "around", "copies", "left", "passage"])
+
+    return split
+
+
 def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Remove each byte inside a string of ``length`` bytes that also starts
     anywhere else, in the same or another text.
@@ -187,8 +222,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
                 yield pa.RecordBatch.from_arrays([batch.column("text_key")[start:end].take(pa.array(text)), pa.array(place), pa.array(own)], names=["text_key", "place", "mark"])
 
     all_marks = written(texts.mapInArrow(mark, "text_key bigint, place bigint, mark bigint"), "marks")
-    shared = all_marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    places = written(all_marks.join(shared, "mark").groupBy("text_key").agg(F.collect_set(F.struct("place", "mark")).alias("marks")), "places")
+    shared = all_marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", (F.col("n") > SHARD_ROWS).alias("crowded"))
+    places = written(all_marks.join(shared, "mark").groupBy("text_key").agg(F.collect_set(F.struct("place", "mark", "crowded")).alias("marks")), "places")
 
     def around(batches):
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
@@ -200,13 +235,25 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
                     rows = [(key, m["place"], m["mark"], text[max(0, m["place"] - length + MARK) : m["place"]], text[m["place"] : m["place"] + length]) for m in own[i : i + 1000]]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    suffixes = texts.where(sieve(places, "text_key")).join(places, "text_key").mapInArrow(
-        around, "text_key bigint, place bigint, mark bigint, before binary, after binary")
-    # Copies have the same surroundings, which are sorted once however many there are.
-    suffixes = suffixes.withColumn("around", F.xxhash64("before", "after"))
-    distinct = suffixes.groupBy("mark", "around", "before", "after").agg(F.count("*").alias("copies"))
-    extents = distinct.repartition("mark").sortWithinPartitions("mark").mapInArrow(_spans(length), "mark bigint, around bigint, left bigint, right bigint")
-    spans = suffixes.select("text_key", "place", "mark", "around").join(extents, ["mark", "around"]).select(
+    def suffixes(places: DataFrame) -> DataFrame:
+        found = texts.where(sieve(places, "text_key")).join(places, "text_key").mapInArrow(
+            around, "text_key bigint, place bigint, mark bigint, before binary, after binary")
+        return found.withColumn("around", F.xxhash64("before", "after"))
+
+    def distinct(suffixes: DataFrame) -> DataFrame:
+        """Copies have the same surroundings, which are searched once however many there are."""
+        return suffixes.groupBy("mark", "around", "before", "after").agg(F.count("*").alias("copies"))
+
+    few, many = (places.select("text_key", F.filter("marks", test).alias("marks")).where("size(marks) > 0") for test in (lambda m: ~m["crowded"], lambda m: m["crowded"]))
+    # Dealt by mark first, the surroundings are shuffled only once.
+    extents = distinct(suffixes(few).repartition("mark")).sortWithinPartitions("mark").mapInArrow(_spans(length), "mark bigint, around bigint, left bigint, right bigint")
+    if not many.isEmpty():
+        passages = written(distinct(suffixes(many)), "crowded").mapInArrow(_passages(length), "mark bigint, around bigint, copies bigint, left bigint, passage bigint")
+        key = ["mark", "left", "passage"]
+        again = written(passages.groupBy(key).agg(F.sum("copies").alias("n")).where("n > 1").select(key), "passages")
+        hit = passages.where(sieve(again, "passage")).join(again, key)
+        extents = extents.unionByName(hit.groupBy("mark", "around").agg(F.max("left").alias("left"), (length - F.min("left")).alias("right")))
+    spans = suffixes(places).select("text_key", "place", "mark", "around").join(extents, ["mark", "around"]).select(
         "text_key", F.expr("place - left").alias("first"), F.expr("place + right").alias("last"))
     spans = written(spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
 

@@ -139,7 +139,23 @@ def test_count_tree_finds_every_possible_pair():
     assert found == expected and len(expected) >= 75
 
 
-def test_repeated_passages(texts):
+@pytest.mark.parametrize("most", [repeats.SHARD_ROWS, 3])
+def test_repeated_passages(texts, monkeypatch, most):
+    sort_marks = repeats._spans
+
+    def watched(length):
+        def search(batches):
+            def seen():
+                sizes = collections.Counter()
+                for batch in batches:
+                    sizes.update(batch.column("mark").to_pylist())
+                    assert max(sizes.values(), default=0) <= most, "a task gathers all places of a common mark"
+                    yield batch
+            return sort_marks(length)(seen())
+        return search
+
+    monkeypatch.setattr(repeats, "SHARD_ROWS", most)
+    monkeypatch.setattr(repeats, "_spans", watched)
     rows, df = texts
     data = [(i, (t or "").encode()) for i, t in rows]
     seen = collections.Counter(t[a : a + 400] for _, t in data for a in range(len(t) - 399))
