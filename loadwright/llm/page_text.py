@@ -3,9 +3,11 @@
 The standard library's parser reports tags and text; blocks (paragraphs,
 headings, list items, ...) are the lines of the page.  Each line has a ratio
 of text to tags.  The ratios are smoothed with a Gaussian, and lines above one
-standard deviation form the dense regions.  The innermost element around most
-of the dense text, or the ``article`` or ``main`` element around that, is the
-article, so its short paragraphs stay too.
+standard deviation form the dense regions.  The ``article`` or ``main`` element
+around most of the dense text is the article, so its short paragraphs stay too.
+On a page without one it is the innermost element around all dense regions that
+is more than a part of a text, such as a list or a section, so that the title
+and the other parts stay.
 Elements whose tag, role, class or id says that they are no article text never
 count.
 """
@@ -44,9 +46,14 @@ SKIPPED_NAMES = frozenset(
     "footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that are parts of a text, next to its title and other parts.
+PARTS = frozenset(
+    "blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr legend li ol p pre "
+    "section summary table tbody tfoot thead tr ul".split()
+)
 _WORD = re.compile("[a-z]+")
 
-DENSE_SHARE = 0.7  # of the dense text, which the article holds at least
+DENSE_SHARE = 0.7  # of the dense text, which an ``article`` or ``main`` element holds at least
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -132,12 +139,13 @@ def main_text(html: str) -> str:
         held[page.parents[element]] += length
     for i in range(len(held) - 1, 0, -1):  # an element comes after those around it
         held[page.parents[i]] += held[i]
-    article = around = int(np.flatnonzero(held >= DENSE_SHARE * held[0])[-1])
-    while around:
-        if page.names[around] in ("article", "main"):
-            article = around
-            break
-        around = page.parents[around]
+    article = int(np.flatnonzero(held >= DENSE_SHARE * held[0])[-1])
+    while article and page.names[article] not in ("article", "main"):
+        article = page.parents[article]
+    if not article:
+        article = int(np.flatnonzero(held == held[0])[-1])
+        while page.names[article] in PARTS:
+            article = page.parents[article]
     inside = np.zeros(len(held), dtype=bool)
     inside[article] = True
     for i in range(article + 1, len(held)):

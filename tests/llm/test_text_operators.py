@@ -215,6 +215,19 @@ def test_page_text():
     assert page_text.main_text("") == "" and page_text.main_text("<p>one &eacute;") == "one é"
 
 
+@pytest.mark.parametrize("part", ["section", "blockquote", "ul", "table"])
+def test_page_text_without_an_article_element_keeps_all_parts(part):
+    inner = {"ul": "li", "table": "td"}.get(part, "p")
+    long, short = ([f"{kind} sentence {i} of a made-up page, as long as a paragraph is." for i in range(n)] for kind, n in (("First", 12), ("Second", 3)))
+    first = "".join(f"<{inner}>{t}</{inner}>" for t in long)
+    second = "".join(f"<p>{t}</p>" for t in short)
+    page = f"<body><nav>Menu</nav><div><h1>Title</h1><p>Intro.</p><{part}>{first}</{part}><section>{second}</section></div><footer>End</footer></body>"
+    text = page_text.main_text(page)
+    assert text.startswith("Title\n\nIntro.") and all(t in text for t in long + short) and "Menu" not in text and "End" not in text
+    alone = page_text.main_text(page.replace(f"<section>{second}</section>", ""))
+    assert alone.startswith("Title\n\nIntro.") and all(t in alone for t in long)
+
+
 def test_preferences(spark):
     kind = "pair_id int, turn int, role string, text string"  # invented chats
     chosen = [(1, 0, "user", "hi <|end|>"), (1, 1, "assistant", "good"), (2, 0, "user", "same"), (None, 0, "user", "lost")]
