@@ -216,15 +216,21 @@ def _calibrate(network: Network, top: np.ndarray, labels: np.ndarray, weights: n
 
 
 def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> Network:
-    """Train on at most ``sample`` texts of either label, drawn by their hash."""
-    rows = labelled.where(f"{label_col} in (0, 1)").select(utf8(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    """Train on at most ``sample`` different texts of either label, drawn by
+    their hash.  Each stands for its copies and an equal share of the texts that
+    are not drawn."""
+    rows = labelled.where(f"{label_col} in (0, 1)").select(utf8(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).withColumn("key", F.xxhash64("text"))
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     texts, labels, weights = [], [], []
     for label, total in sorted(totals.items()):
-        own = rows.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(sample).collect()
-        texts += [bytes(r["text"]) for r in own]
-        labels += [label] * len(own)
-        weights += [total / len(own)] * len(own)
+        same = rows.where(F.col("label") == label)
+        drawn = same.groupBy("key").count().orderBy("key").limit(sample).collect()
+        keys = labelled.sparkSession.createDataFrame([(r["key"],) for r in drawn], "key bigint")
+        found = {r["key"]: bytes(r["text"]) for r in same.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("text").alias("text")).collect()}
+        others = (total - sum(r["count"] for r in drawn)) / len(drawn)
+        texts += [found[r["key"]] for r in drawn]
+        labels += [label] * len(drawn)
+        weights += [r["count"] + others for r in drawn]
     return train(texts, np.array(labels, dtype=np.float32), np.array(weights))
 
 

@@ -254,6 +254,19 @@ def test_neighbours_agree_with_all_pairs(spark):
     assert right >= 0.9 * 75
 
 
+def test_toxicity_sample_holds_different_texts(spark, monkeypatch):
+    rows = [(f"made-up text {i}", i % 2) for i in range(60) for _ in range(1 + i // 2 % 3 * 20)]
+    copies = collections.Counter(t for t, _ in rows)
+    monkeypatch.setattr(toxicity, "train", lambda *drawn: drawn)
+    texts, labels, weights = toxicity.train_on(spark.createDataFrame(rows, "text string, toxic int"), sample=10)
+    assert len(set(texts)) == 20 and labels.sum() == 10
+    for label in (0, 1):
+        own = labels == label
+        assert weights[own].sum() == pytest.approx(sum(kind == label for _, kind in rows))
+        beyond = weights[own] - [copies[t.decode()] for t, kept in zip(texts, own) if kept]
+        assert beyond == pytest.approx(beyond[0])
+
+
 def test_toxicity_on_held_out_documents(spark):
     sf = data_dir("sf0.1")
     network = toxicity.document_network(spark, sf)
