@@ -176,7 +176,8 @@ def address_snapshot_replace(spark: SparkSession, sf_dir: str, target: str | Non
     return spark.read.parquet(target)
 
 
-def _null_text(c) -> "F.Column":
+def clean_text(c) -> "F.Column":
+    """Text without outer white space; null if nothing is left or ``[NULL]``."""
     s = strip_space(c)
     return F.when(~s.isin("", "[NULL]"), s)
 
@@ -201,7 +202,7 @@ def address_dimension_upsert(spark: SparkSession, sf_dir: str, target: str | Non
     stage = latest.select(
         "account_id",
         floor_time(parse_wall_clock("day"), "day").alias("day"),
-        _null_text("name").alias("name"), _null_text("city").alias("city"),
+        clean_text("name").alias("name"), clean_text("city").alias("city"),
         zip5("zip_code").alias("zip_code"),
         cast_text(amount, "decimal(12,2)").alias("amount"),
         "source",

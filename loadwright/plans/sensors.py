@@ -76,7 +76,7 @@ def sensor_daily_rollup(spark, sf_dir, now=None) -> DataFrame:
 def run_sensor_daily_refresh(spark: SparkSession, sf_dir: str, target: str, days: list[str] | None = None, now=None) -> None:
     """Load day batches by replacing their day_at partitions of the roll-up
     table; other days are never read or rewritten."""
-    from ..sinks.files import replace_partitions
+    from ..sinks.partitions import replace_partitions
 
     from ..functions.times import format_wall_clock
 

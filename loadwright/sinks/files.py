@@ -125,44 +125,6 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterabl
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, values: Iterable[str], fmt: str = "parquet",
-                       **options) -> list[str]:
-    """Rewrite only the listed partitions of a Hive-partitioned table.
-
-    ``df`` holds the complete new content of those partitions (rows of other
-    partitions are an error of the caller).  It is written to a staging
-    folder, then each listed partition folder is swapped: the old one moved
-    aside, the new one moved in.  Other partitions are never read or
-    touched.  Returns the folders moved aside.
-    """
-    spark = df.sparkSession
-    staging = _sibling(path, "staging")
-    # Rebalance by partition value: few files per partition, and adaptive
-    # execution splits a partition that holds a large share of the rows.
-    balanced = df.hint("rebalance", partition_col)
-    balanced.write.mode("errorifexists").format(fmt).options(**options).partitionBy(partition_col).save(staging)
-    aside = []
-    mkdirs(spark, path)
-    current = set(list_dirs(spark, path))
-    staged = set(list_dirs(spark, staging))
-    aside_root = _sibling(path, "previous")
-    fs, _ = _fs(spark, path)
-    jpath = spark._jvm.org.apache.hadoop.fs.Path
-    for v in values:
-        name = f"{partition_col}={v}"
-        if name in current:
-            moved = f"{aside_root}/{name}"
-            if not aside:
-                fs.mkdirs(jpath(aside_root))
-            if not fs.rename(jpath(f"{path}/{name}"), jpath(moved)):
-                raise OSError(f"could not move {path}/{name} aside")
-            aside.append(moved)
-        if name in staged and not fs.rename(jpath(f"{staging}/{name}"), jpath(f"{path}/{name}")):
-            raise OSError(f"could not move {staging}/{name} into {path}")
-    delete_own(spark, staging)
-    return aside
-
-
 def publish_folders(spark: SparkSession, staging: str, root: str, names: dict[str, str]) -> list[str]:
     """Move finished output folders ``staging/<src>`` to ``root/<dst>``,
     replacing earlier output of the same name (moved aside, not deleted)."""
