@@ -5,8 +5,10 @@ The tables are expected as views under their own names."""
 
 from __future__ import annotations
 
+from .plans import address_history as H
 from .plans import addresses as A
 from .plans import ledger as L
+from .plans import ledger_days as D
 from .plans import runs as R
 from .plans import sensors as S
 
@@ -20,12 +22,12 @@ ORACLE_CASES = {
     "run_duration_stats": (R.run_duration_stats, R.RUN_DURATION_STATS_SQL),
     "load_append": (L.load_append_query, L.LOAD_APPEND_SQL),
     "load_replace_table": (L.load_replace_table_query, L.LOAD_REPLACE_TABLE_SQL),
-    "load_replace_partition": (L.load_replace_partition_query, L.LOAD_REPLACE_PARTITION_SQL),
+    "load_replace_partition": (D.load_replace_partition_query, D.LOAD_REPLACE_PARTITION_SQL),
     "load_update": (L.load_update_query, L.LOAD_UPDATE_SQL),
     "load_upsert": (L.load_upsert_query, L.LOAD_UPSERT_SQL),
     "rows_processed_per_load": (L.rows_processed_per_load, L.ROWS_PROCESSED_PER_LOAD_SQL),
-    "ledger_backfill_days": (L.ledger_backfill_days, L.LEDGER_BACKFILL_DAYS_SQL),
-    "ledger_partition_replay": (L.ledger_partition_replay, L.LEDGER_PARTITION_REPLAY_SQL),
+    "ledger_backfill_days": (D.ledger_backfill_days, D.LEDGER_BACKFILL_DAYS_SQL),
+    "ledger_partition_replay": (D.ledger_partition_replay, D.LEDGER_PARTITION_REPLAY_SQL),
     "ledger_upsert_replay": (L.ledger_upsert_replay, L.LEDGER_UPSERT_REPLAY_SQL),
     "load_change_summary": (L.load_change_summary, L.LOAD_CHANGE_SUMMARY_SQL),
     "sql_scan": (L.sql_scan, L.SQL_SCAN_SQL),
@@ -38,6 +40,9 @@ ORACLE_CASES = {
     "sensor_daily_rollup_refresh": (S.sensor_daily_rollup_refresh, S.SENSOR_DAILY_ROLLUP_REFRESH_SQL),
     "events_daily_rollup_refresh": (S.events_daily_rollup_refresh, S.EVENTS_DAILY_ROLLUP_REFRESH_SQL),
     "measurement_dedupe": (S.measurement_dedupe, S.MEASUREMENT_DEDUPE_SQL),
+    "backfill_months": (D.backfill_months, D.BACKFILL_MONTHS_SQL),
+    "address_history": (H.address_history, H.ADDRESS_HISTORY_SQL),
+    "ledger_city_rollup": (H.ledger_city_rollup, H.LEDGER_CITY_ROLLUP_SQL),
     "zip5": (A.clean_zip, A.ZIP5_SQL),
     "is_numeric": (A.numeric_flags, A.IS_NUMERIC_SQL),
     "map_to_null": (A.map_sentinels, A.MAP_TO_NULL_SQL),

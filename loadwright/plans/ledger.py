@@ -14,7 +14,6 @@ from ..operators.loads import (
     apply_strategy,
     audit_columns,
     load_append,
-    load_replace_partition,
     load_replace_table,
     load_update,
     load_upsert,
@@ -56,12 +55,6 @@ def load_replace_table_query(spark, sf_dir, now=None):
     return load_replace_table(t, s)
 
 
-def load_replace_partition_query(spark, sf_dir, now=None, day="2024-07-01 00:00:00", site="harbor-east-01"):
-    t, s = stamped_stage(spark, sf_dir, now, keep=())
-    batch = {"day": _dt.datetime.fromisoformat(day), "site": site}
-    return load_replace_partition(t, s, batch, {"day": "day", "site": "site"})
-
-
 def load_update_query(spark, sf_dir, now=None):
     t, s = stamped_stage(spark, sf_dir, now)
     return load_update(t, s, ["entry_id"], order_by=["stage_row"])
@@ -180,14 +173,6 @@ def ledger_upsert_replay(spark, sf_dir):
     return replay.upsert_replay(ledger(spark, sf_dir), stage(spark, sf_dir))
 
 
-def ledger_partition_replay(spark, sf_dir):
-    return replay.partition_replay(ledger(spark, sf_dir), stage(spark, sf_dir))
-
-
-def ledger_backfill_days(spark, sf_dir, now=None):
-    return replay.backfill_days(ledger(spark, sf_dir), stage(spark, sf_dir), now)
-
-
 def load_change_summary(spark, sf_dir):
     return replay.change_summary(ledger(spark, sf_dir), stage(spark, sf_dir))
 
@@ -251,16 +236,13 @@ def approx_distinct_accounts(spark, sf_dir):
 
 # DuckDB SQL stating the expected rows of the ledger loads, with the default load time.
 _NOW = "timestamp '2025-01-01 00:00:00'"
-_STAGED = f"""select entry_id, day, site, account_id, metric, quantity, amount,
+STAGED_SQL = f"""select entry_id, day, site, account_id, metric, quantity, amount,
                      {_NOW} as dw_created, {_NOW} as dw_updated from ledger_stage"""
 _COUNTED = """(select * exclude (rn) from (select *, row_number() over (partition by entry_id order by stage_row desc) as rn
               from ledger_stage where entry_id is not null) where rn = 1)"""
 
-LOAD_APPEND_SQL = f"select * from ledger union all {_STAGED}"
-LOAD_REPLACE_TABLE_SQL = _STAGED
-LOAD_REPLACE_PARTITION_SQL = f"""
-select * from ledger where not coalesce(day = timestamp '2024-07-01 00:00:00' and site = 'harbor-east-01', false)
-union all {_STAGED}"""
+LOAD_APPEND_SQL = f"select * from ledger union all {STAGED_SQL}"
+LOAD_REPLACE_TABLE_SQL = STAGED_SQL
 LOAD_UPDATE_SQL = f"""
 select l.entry_id,
        case when s.entry_id is null then l.day else s.day end as day,
@@ -283,22 +265,6 @@ from ledger_stage where entry_id is null"""
 
 ROWS_PROCESSED_PER_LOAD_SQL = "select load_id, any_value(loaded_at) as loaded_at, count(*) as rows_processed from ledger_stage group by load_id"
 
-LEDGER_BACKFILL_DAYS_SQL = f"""
-select * from ledger where day not in (select distinct batch_day from ledger_stage)
-union all {_STAGED}"""
-
-LEDGER_PARTITION_REPLAY_SQL = """
-with b as (select distinct load_id, loaded_at, batch_day, batch_site from ledger_stage),
-rows as (
-  select entry_id, day, site, account_id, metric, quantity, amount, dw_created, dw_updated,
-         null::timestamp as o_at, null::bigint as o_id from ledger
-  union all
-  select entry_id, day, site, account_id, metric, quantity, amount, loaded_at, loaded_at, loaded_at, load_id from ledger_stage)
-select entry_id, day, site, account_id, metric, quantity, amount, dw_created, dw_updated from rows r
-where not exists (
-  select 1 from b where b.batch_day = r.day and (b.batch_site is null or b.batch_site = r.site)
-    and (r.o_at is null or (b.loaded_at, b.load_id) > (r.o_at, r.o_id)))"""
-
 LEDGER_UPSERT_REPLAY_SQL = """
 with k as (
   select entry_id,

@@ -14,9 +14,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .files import exists, list_dirs, list_files, mkdirs, rename
+from .files import _fs, exists, list_dirs, list_files, rename
 
-READY = "_READY"  # marks new content that is complete and waits to be moved in
+READY = "_replaced"  # lists the partitions to replace, once the new content is complete
 
 
 def _folder(path: str) -> tuple[str, str]:
@@ -39,30 +39,48 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[s
     # Few files for a partition; one that holds many rows is split between tasks.
     balanced = df.hint("rebalance", column)
     balanced.write.mode("errorifexists").format(fmt).options(**options).partitionBy(column).save(f"{change}/new")
-    written = set(list_dirs(spark, f"{change}/new"))
-    for folder in {f"{column}={v}" for v in values}:
-        if folder in written:
-            rename(spark, f"{change}/new/{folder}", f"{change}/replace/{folder}")
-        else:
-            mkdirs(spark, f"{change}/replace/{folder}")
-    mkdirs(spark, f"{change}/{READY}")
+    folders = sorted({f"{column}={v}" for v in values})
+    fs, _ = _fs(spark, change)
+    for folder in set(folders) - set(list_dirs(spark, f"{change}/new")):
+        fs.mkdirs(_path(spark, f"{change}/new/{folder}"))
+    # The list appears at once: it is written under another name first.
+    out = fs.create(_path(spark, f"{change}/_list"))
+    out.write("\n".join(folders).encode())
+    out.close()
+    rename(spark, f"{change}/_list", f"{change}/{READY}")
     return _move_in(spark, path, change)
 
 
+def _path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
 def _move_in(spark: SparkSession, path: str, change: str) -> str:
     """Move what is left of a complete change into the table."""
-    mkdirs(spark, path)
+    fs, ready = _fs(spark, f"{change}/{READY}")
+    stream = fs.open(ready)
+    replaced = set(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n"))
+    stream.close()
+    fs.mkdirs(_path(spark, path))
+    fs.mkdirs(_path(spark, f"{change}/previous"))
+
+    def move(source: str, target: str) -> None:
+        if not fs.rename(_path(spark, source), _path(spark, target)):
+            raise OSError(f"could not move {source} to {target}")
+
     current = set(list_dirs(spark, path))
-    for folder in list_dirs(spark, f"{change}/replace"):
-        if folder in current:
-            rename(spark, f"{path}/{folder}", f"{change}/previous/{folder}")
-        rename(spark, f"{change}/replace/{folder}", f"{path}/{folder}")
     for folder in list_dirs(spark, f"{change}/new"):
-        for file in list_files(spark, f"{change}/new/{folder}"):
+        new, old = f"{change}/new/{folder}", f"{path}/{folder}"
+        if folder in current and folder in replaced:
+            move(old, f"{change}/previous/{folder}")
+        if folder in replaced or folder not in current:
+            move(new, old)
+            continue
+        for file in list_files(spark, new):
             if not file.startswith((".", "_")):
-                rename(spark, f"{change}/new/{folder}/{file}", f"{path}/{folder}/{file}")
+                move(f"{new}/{file}", f"{old}/{file}")
     done = change.replace(".change-", ".replaced-")
-    rename(spark, change, done)
+    move(change, done)
     return done
 
 
