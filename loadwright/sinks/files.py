@@ -123,29 +123,3 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterabl
     if cols:
         writer = writer.partitionBy(*cols)
     writer.save(path)
-
-
-def publish_folders(spark: SparkSession, staging: str, root: str, names: dict[str, str]) -> list[str]:
-    """Move finished output folders ``staging/<src>`` to ``root/<dst>``,
-    replacing earlier output of the same name (moved aside, not deleted)."""
-    aside = []
-    aside_root = _sibling(root, "previous")
-    for src, dst in names.items():
-        target = f"{root}/{dst}"
-        if exists(spark, target):
-            moved = f"{aside_root}/{dst}"
-            rename(spark, target, moved)
-            aside.append(moved)
-        rename(spark, f"{staging}/{src}", target)
-    return aside
-
-
-def append_folders(spark: SparkSession, staging: str, root: str, names: dict[str, str]) -> None:
-    """Move the files of finished folders ``staging/<src>`` into
-    ``root/<dst>``, next to earlier content (file names are unique per write)."""
-    for src, dst in names.items():
-        mkdirs(spark, f"{root}/{dst}")
-        for f in list_files(spark, f"{staging}/{src}"):
-            if f.startswith(("_", ".")):
-                continue
-            rename(spark, f"{staging}/{src}/{f}", f"{root}/{dst}/{f}")

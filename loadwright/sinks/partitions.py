@@ -24,6 +24,28 @@ def _folder(path: str) -> tuple[str, str]:
     return parent, name
 
 
+def new_change(path: str) -> str:
+    """A folder beside the table in which a load prepares its new content."""
+    parent, name = _folder(path)
+    return f"{parent}/.{name}.change-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def install(spark: SparkSession, path: str, change: str, replaced: Iterable[str]) -> str:
+    """Move the folders under ``<change>/new`` into the table: ``replaced`` ones take
+    the place of those there, and the files of others are added to theirs.  From
+    here on the load counts, even if the moving is interrupted."""
+    fs, _ = _fs(spark, change)
+    replaced = set(replaced)
+    for folder in replaced - set(list_dirs(spark, f"{change}/new")):
+        fs.mkdirs(_path(spark, f"{change}/new/{folder}"))
+    # The list appears at once: it is written under another name first.
+    out = fs.create(_path(spark, f"{change}/_list"))
+    out.write("\n".join(sorted(replaced)).encode())
+    out.close()
+    rename(spark, f"{change}/_list", f"{change}/{READY}")
+    return _move_in(spark, path, change)
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[str], fmt: str = "parquet", **options) -> str:
     """Replace the partitions ``values`` of the table at ``path`` with the rows that
     ``df`` has for them, which may be none, and add its rows of other partitions
@@ -32,23 +54,12 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[s
     Returns the folder to which the replaced content was moved; it is kept for
     the caller to remove.
     """
-    spark = df.sparkSession
+    spark, change = df.sparkSession, new_change(path)
     finish_replacements(spark, path)
-    parent, name = _folder(path)
-    change = f"{parent}/.{name}.change-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     # Few files for a partition; one that holds many rows is split between tasks.
     balanced = df.hint("rebalance", column)
     balanced.write.mode("errorifexists").format(fmt).options(**options).partitionBy(column).save(f"{change}/new")
-    folders = sorted({f"{column}={v}" for v in values})
-    fs, _ = _fs(spark, change)
-    for folder in set(folders) - set(list_dirs(spark, f"{change}/new")):
-        fs.mkdirs(_path(spark, f"{change}/new/{folder}"))
-    # The list appears at once: it is written under another name first.
-    out = fs.create(_path(spark, f"{change}/_list"))
-    out.write("\n".join(folders).encode())
-    out.close()
-    rename(spark, f"{change}/_list", f"{change}/{READY}")
-    return _move_in(spark, path, change)
+    return install(spark, path, change, {f"{column}={v}" for v in values})
 
 
 def _path(spark: SparkSession, path: str):
