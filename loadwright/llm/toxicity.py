@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import read_table
+from ..config import cut_lineage, read_table
 from .common import ALNUM_FOLD, packed, slices, utf8
 
 WINDOW, STEP = 24, 12  # words of a window, and from one to the next
@@ -215,23 +215,25 @@ def _calibrate(network: Network, top: np.ndarray, labels: np.ndarray, weights: n
     network.slope, network.shift = max(float(fit[0]), 1e-3), float(fit[1])
 
 
-def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> Network:
+def train_on(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", sample: int = SAMPLE) -> Network:
     """Train on at most ``sample`` different texts of either label, drawn by
     their hash.  Each stands for its copies and an equal share of the texts that
-    are not drawn."""
-    rows = labelled.where(f"{label_col} in (0, 1)").select(utf8(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).withColumn("key", F.xxhash64("text"))
-    totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    texts, labels, weights = [], [], []
-    for label, total in sorted(totals.items()):
-        same = rows.where(F.col("label") == label)
-        drawn = same.groupBy("key").count().orderBy("key").limit(sample).collect()
-        keys = labelled.sparkSession.createDataFrame([(r["key"],) for r in drawn], "key bigint")
-        found = {r["key"]: bytes(r["text"]) for r in same.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("text").alias("text")).collect()}
-        others = (total - sum(r["count"] for r in drawn)) / len(drawn)
-        texts += [found[r["key"]] for r in drawn]
-        labels += [label] * len(drawn)
-        weights += [r["count"] + others for r in drawn]
-    return train(texts, np.array(labels, dtype=np.float32), np.array(weights))
+    are not drawn.  Labels meet the hashes of the texts; only drawn texts move."""
+    text, label = utf8(text_col), F.col(label_col).cast("int").alias("label")
+    hashed = docs.select(id_col, F.xxhash64(text).alias("key"))
+    counts = cut_lineage(hashed.join(labels.where(f"{label_col} in (0, 1)").select(id_col, label), id_col).groupBy("label", "key").count())
+    totals = {r["label"]: r["total"] for r in counts.groupBy("label").agg(F.sum("count").alias("total")).collect()}
+    drawn = {k: counts.where(F.col("label") == k).orderBy("key").limit(sample).collect() for k in sorted(totals)}
+    keys = docs.sparkSession.createDataFrame([(key,) for key in {r["key"] for rows in drawn.values() for r in rows}], "key bigint")
+    chosen = docs.select(text.alias("text"), F.xxhash64(text).alias("key")).join(F.broadcast(keys), "key")
+    found = {r["key"]: bytes(r["text"]) for r in chosen.groupBy("key").agg(F.min("text").alias("text")).collect()}
+    texts, kinds, weights = [], [], []
+    for kind, rows in drawn.items():
+        others = (totals[kind] - sum(r["count"] for r in rows)) / len(rows)
+        texts += [found[r["key"]] for r in rows]
+        kinds += [kind] * len(rows)
+        weights += [r["count"] + others for r in rows]
+    return train(texts, np.array(kinds, dtype=np.float32), np.array(weights))
 
 
 def score_texts(docs: DataFrame, network: Network, text_col: str = "text") -> DataFrame:
@@ -260,7 +262,7 @@ def held_out(id_col: str = "doc_id"):
 def document_network(spark: SparkSession, sf_dir: str) -> Network:
     """A network trained on the labelled documents that are not held out."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return train_on(read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return train_on(read_table(spark, sf_dir, "documents").select("doc_id", "text"), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

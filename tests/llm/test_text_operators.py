@@ -258,7 +258,11 @@ def test_toxicity_sample_holds_different_texts(spark, monkeypatch):
     rows = [(f"made-up text {i}", i % 2) for i in range(60) for _ in range(1 + i // 2 % 3 * 20)]
     copies = collections.Counter(t for t, _ in rows)
     monkeypatch.setattr(toxicity, "train", lambda *drawn: drawn)
-    texts, labels, weights = toxicity.train_on(spark.createDataFrame(rows, "text string, toxic int"), sample=10)
+    texts, labels, weights = toxicity.train_on(
+        spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id bigint, text string"),
+        spark.createDataFrame([(i, k) for i, (_, k) in enumerate(rows)] + [(None, 1), (0, None)], "doc_id bigint, toxic int"),
+        sample=10,
+    )
     assert len(set(texts)) == 20 and labels.sum() == 10
     for label in (0, 1):
         own = labels == label
