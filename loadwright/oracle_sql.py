@@ -11,6 +11,7 @@ from .plans import ledger as L
 from .plans import ledger_days as D
 from .plans import rollup_maintenance as M
 from .plans import runs as R
+from .plans import sensor_batches as B
 from .plans import sensors as S
 
 ORACLE_CASES = {
@@ -45,6 +46,7 @@ ORACLE_CASES = {
     "address_history": (H.address_history, H.ADDRESS_HISTORY_SQL),
     "ledger_city_rollup": (H.ledger_city_rollup, H.LEDGER_CITY_ROLLUP_SQL),
     "ledger_rollup_maintain": (M.ledger_rollup_maintain, M.LEDGER_ROLLUP_MAINTAIN_SQL),
+    "sensor_rollup_catch_up": (B.sensor_rollup_catch_up, B.SENSOR_ROLLUP_CATCH_UP_SQL),
     "zip5": (A.clean_zip, A.ZIP5_SQL),
     "is_numeric": (A.numeric_flags, A.IS_NUMERIC_SQL),
     "map_to_null": (A.map_sentinels, A.MAP_TO_NULL_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import read_table, scratch_path
@@ -14,10 +14,12 @@ from ..functions.times import ntz_literal
 from ..operators import points as P
 from ..operators import quality as Q
 from ..operators import rollups as R
+from ..operators.line_protocol import in_slices, point_line, slice_texts
 from ..operators.loads import audit_columns, load_replace_partition, load_upsert
 from ..sinks.files import append as append_table
 from ..sinks.files import publish, table_exists
 from ..sinks.points import write_points
+from ..sinks.runs import recorded_run
 
 YEAR_START = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 YEAR_END = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
@@ -141,6 +143,22 @@ def measurements_points_export(spark, sf_dir, target: str | None = None):
     return P.points_long(spark.read.parquet(target))
 
 
+def points_line_protocol(spark, sf_dir, target: str | None = None):
+    """Every exported point as line-protocol text, with the number of the request
+    that carries it.  Writes ``<target>/lines``, ``<target>/requests`` (the text of
+    each request) and a run with the number of readings."""
+    target = target or scratch_path(spark, "line_protocol")
+    readings = Observation("readings")
+    with recorded_run(spark, f"{target}/runs", "points_export") as run:
+        points = P.latest_points(P.measurements_to_points(measurements(spark, sf_dir).observe(readings, F.count(F.lit(1)).alias("rows"))))
+        lines = points.select("tags", "time_ns", point_line(F.col("series"), F.col("entries"), F.col("time_ns")).alias("line"))
+        publish(in_slices(lines), f"{target}/lines")
+        written = spark.read.parquet(f"{target}/lines")
+        publish(slice_texts(written), f"{target}/requests")
+        run.rows_processed = int(readings.get["rows"])
+    return written
+
+
 def series_flatten(spark, sf_dir):
     r = read_table(spark, sf_dir, "series_results")
     return P.series_flatten(r).select("result_id", "row_no", "name", "value")

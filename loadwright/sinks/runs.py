@@ -10,13 +10,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .files import append
 
-RUN_SCHEMA = (
-    "log_id bigint, run_id bigint, created_at timestamp, updated_at timestamp, job_id string, batch string, status string, "
-    "queued_at timestamp, started_at timestamp, ended_at timestamp, rows_processed bigint, message string"
-)
+RUN_SCHEMA = "job_id string, batch string, status string, started_at timestamp, ended_at timestamp, rows_processed bigint, message string"
 
 
 @dataclass
@@ -27,15 +25,15 @@ class Run:
     message: str | None = None
 
 
-def finished_runs(spark: SparkSession, runs: list[tuple[str, str, str, _dt.datetime, _dt.datetime, int | None, str | None]]) -> DataFrame:
-    """Log rows of runs given as (job_id, batch, status, started_at, ended_at,
-    rows_processed, message)."""
-    first = time.time_ns()
-    rows = [
-        (first + i, first + i, start, end, job, batch, status, None, start, end, count, message)
-        for i, (job, batch, status, start, end, count, message) in enumerate(runs)
-    ]
-    return spark.createDataFrame(rows, RUN_SCHEMA)
+def finished_runs(runs: DataFrame) -> DataFrame:
+    """Log rows for runs with ``job_id``, ``batch``, ``status``, ``started_at``,
+    ``ended_at``, ``rows_processed`` and ``message``."""
+    number = F.monotonically_increasing_id() + F.lit(time.time_ns())
+    return runs.select(
+        number.alias("log_id"), number.alias("run_id"), F.col("started_at").alias("created_at"), F.col("ended_at").alias("updated_at"),
+        "job_id", "batch", "status", F.lit(None).cast("timestamp").alias("queued_at"), "started_at", "ended_at",
+        F.col("rows_processed").cast("bigint").alias("rows_processed"), "message",
+    )
 
 
 @contextmanager
@@ -50,4 +48,5 @@ def recorded_run(spark: SparkSession, log: str, job_id: str, batch: str = "{}")
         raise
     finally:
         end = _dt.datetime.now(_dt.timezone.utc)
-        append(finished_runs(spark, [(job_id, batch, status, start, end, run.rows_processed, run.message)]).coalesce(1), log)
+        row = (job_id, batch, status, start, end, run.rows_processed, run.message)
+        append(finished_runs(spark.createDataFrame([row], RUN_SCHEMA).coalesce(1)), log)
