@@ -9,6 +9,8 @@ from .plans import address_history as H
 from .plans import addresses as A
 from .plans import ledger as L
 from .plans import ledger_days as D
+from .plans import ledger_states as T
+from .plans import marts as K
 from .plans import rollup_maintenance as M
 from .plans import runs as R
 from .plans import sensor_batches as B
@@ -47,6 +49,10 @@ ORACLE_CASES = {
     "ledger_city_rollup": (H.ledger_city_rollup, H.LEDGER_CITY_ROLLUP_SQL),
     "ledger_rollup_maintain": (M.ledger_rollup_maintain, M.LEDGER_ROLLUP_MAINTAIN_SQL),
     "sensor_rollup_catch_up": (B.sensor_rollup_catch_up, B.SENSOR_ROLLUP_CATCH_UP_SQL),
+    "ledger_replay_per_load": (T.ledger_replay_per_load, T.LEDGER_REPLAY_PER_LOAD_SQL),
+    "ledger_load_reconciliation": (T.ledger_load_reconciliation, T.LEDGER_LOAD_RECONCILIATION_SQL),
+    "account_balance_monthly": (K.account_balance_monthly, K.ACCOUNT_BALANCE_MONTHLY_SQL),
+    "sales_monthly_mart": (K.sales_monthly_mart, K.SALES_MONTHLY_MART_SQL),
     "zip5": (A.clean_zip, A.ZIP5_SQL),
     "is_numeric": (A.numeric_flags, A.IS_NUMERIC_SQL),
     "map_to_null": (A.map_sentinels, A.MAP_TO_NULL_SQL),

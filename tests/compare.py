@@ -6,6 +6,7 @@ import datetime as _dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -32,6 +33,10 @@ def norm(v):
     return ("s", str(v))
 
 
+def _close(x, y) -> bool:
+    return x == y or (x[0] == y[0] == "n" and "nan" not in (x[1], y[1]) and math.isclose(x[1], y[1], rel_tol=2e-9))
+
+
 def duck_rows(sf_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -50,6 +55,11 @@ def same_rows(a, b) -> tuple[bool, str]:
     nb = sorted(tuple(norm(v) for v in r) for r in b)
     if na == nb:
         return True, ""
+    # Equal numbers can be rounded to either side; the rows left over are compared by distance.
+    left, right = Counter(na), Counter(nb)
+    rest = zip(sorted((left - right).elements()), sorted((right - left).elements()))
+    if len(na) == len(nb) and all(_close(x, y) for a, b in rest for x, y in zip(a, b)):
+        return True, ""
     sa, sb = set(na), set(nb)
     only_a = [r for r in na if r not in sb][:3]
     only_b = [r for r in nb if r not in sa][:3]
