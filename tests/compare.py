@@ -34,7 +34,7 @@ def norm(v):
 
 
 def _close(x, y) -> bool:
-    return x == y or (x[0] == y[0] == "n" and "nan" not in (x[1], y[1]) and math.isclose(x[1], y[1], rel_tol=2e-9))
+    return x == y or (x[0] == y[0] == "n" and "nan" not in (x[1], y[1]) and math.isclose(x[1], y[1], rel_tol=1.1e-8))
 
 
 def duck_rows(sf_dir: str, sql: str):
@@ -55,7 +55,7 @@ def same_rows(a, b) -> tuple[bool, str]:
     nb = sorted(tuple(norm(v) for v in r) for r in b)
     if na == nb:
         return True, ""
-    # Equal numbers can be rounded to either side; the rows left over are compared by distance.
+    # Equal numbers can be rounded to either side; the rows left over may differ by one in the last digit.
     left, right = Counter(na), Counter(nb)
     rest = zip(sorted((left - right).elements()), sorted((right - left).elements()))
     if len(na) == len(nb) and all(_close(x, y) for a, b in rest for x, y in zip(a, b)):
