@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from .plans import address_history as H
 from .plans import addresses as A
+from .plans import event_sessions as E
 from .plans import ledger as L
 from .plans import ledger_days as D
 from .plans import ledger_states as T
 from .plans import marts as K
 from .plans import rollup_maintenance as M
 from .plans import runs as R
+from .plans import scheduling as W
 from .plans import sensor_batches as B
 from .plans import sensors as S
 
@@ -53,6 +55,8 @@ ORACLE_CASES = {
     "ledger_load_reconciliation": (T.ledger_load_reconciliation, T.LEDGER_LOAD_RECONCILIATION_SQL),
     "account_balance_monthly": (K.account_balance_monthly, K.ACCOUNT_BALANCE_MONTHLY_SQL),
     "sales_monthly_mart": (K.sales_monthly_mart, K.SALES_MONTHLY_MART_SQL),
+    "event_sessions_load": (E.event_sessions_load, E.EVENT_SESSIONS_LOAD_SQL),
+    "worker_load_hourly": (W.worker_load_hourly, W.WORKER_LOAD_HOURLY_SQL),
     "zip5": (A.clean_zip, A.ZIP5_SQL),
     "is_numeric": (A.numeric_flags, A.IS_NUMERIC_SQL),
     "map_to_null": (A.map_sentinels, A.MAP_TO_NULL_SQL),

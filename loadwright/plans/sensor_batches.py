@@ -30,7 +30,7 @@ def _combined() -> list[Column]:
     return [F.sum("readings").alias("readings"), F.sum("value_sum").alias("value_sum"), F.min("value_min").alias("value_min"), F.max("value_max").alias("value_max")]
 
 
-def _period_start(utc: Column, period: str, zone: str) -> Column:
+def period_start(utc: Column, period: str, zone: str) -> Column:
     """When the period around a UTC time began in a zone, in UTC.  The repeated
     autumn hour is two periods, so an hour's start is reached by going back."""
     wall = utc_to_zone(utc, zone)
@@ -51,7 +51,7 @@ def rollup_batches(measurements: DataFrame, batches: DataFrame, jobs: list[Row])
     micros = F.unix_micros("time")
     quarter = utc_wall_clock(F.timestamp_micros(micros - F.pmod(micros, F.lit(QUARTER_HOUR))))
     parts = measurements.groupBy("site", normalize_value("sensor").alias("sensor"), quarter.alias("quarter")).agg(F.count("*").alias("readings"), *value_stats())
-    periods = [F.struct(F.lit(j.job_id).alias("job_id"), _period_start(F.col("quarter"), j.period, j.tz).alias("start")) for j in jobs]
+    periods = [F.struct(F.lit(j.job_id).alias("job_id"), period_start(F.col("quarter"), j.period, j.tz).alias("start")) for j in jobs]
     placed = parts.withColumn("in", F.explode(F.array(*periods))).select("site", "sensor", "in.*", *STATS)
     return placed.join(batches, ["job_id", "start"]).groupBy("job_id", "batch", "site", "sensor", "period_start").agg(*_combined())
 
