@@ -51,7 +51,9 @@ def rollup_batches(measurements: DataFrame, batches: DataFrame, jobs: list[Row])
     micros = F.unix_micros("time")
     quarter = utc_wall_clock(F.timestamp_micros(micros - F.pmod(micros, F.lit(QUARTER_HOUR))))
     parts = measurements.groupBy("site", normalize_value("sensor").alias("sensor"), quarter.alias("quarter")).agg(F.count("*").alias("readings"), *value_stats())
-    periods = [F.struct(F.lit(j.job_id).alias("job_id"), period_start(F.col("quarter"), j.period, j.tz).alias("start")) for j in jobs]
+    if not jobs:
+        jobs = [Row(job_id=None, period="hour", tz="UTC")]  # matches no batch
+    periods = [F.struct(F.lit(j.job_id).cast("string").alias("job_id"), period_start(F.col("quarter"), j.period, j.tz).alias("start")) for j in jobs]
     placed = parts.withColumn("in", F.explode(F.array(*periods))).select("site", "sensor", "in.*", *STATS)
     return placed.join(batches, ["job_id", "start"]).groupBy("job_id", "batch", "site", "sensor", "period_start").agg(*_combined())
 
@@ -80,10 +82,11 @@ def run_rollups(
     A job's batches are loaded together.  If that fails they are loaded one by
     one, so that only broken ones are recorded as errors.  ``transform`` is user
     code that sees the rows before they are loaded.  The log is ``<root>/runs``.
+    A job without a period has nothing to roll up.
     """
-    jobs = specs.where(F.col("job_id").isin(ROLLUP_JOBS)).collect()
+    jobs = specs.where(F.col("job_id").isin(ROLLUP_JOBS) & F.col("period").isNotNull()).collect()
     time_text = F.try_element_at(batch_map(F.col("batch")), F.lit("time"))
-    batches = due.where(F.col("job_id").isin(ROLLUP_JOBS)).select("job_id", "batch", time_text.alias("text"))
+    batches = due.where(F.col("job_id").isin([job.job_id for job in jobs])).select("job_id", "batch", time_text.alias("text"))
     wall = F.substring("text", 1, 19).cast("timestamp_ntz")
     batches = cut_lineage(batches.select("job_id", "batch", wall.alias("period_start"), parse_time_value(F.col("text"))[0].alias("start")))
     rows = cut_lineage(rollup_batches(measurements, batches, jobs))
