@@ -9,7 +9,8 @@ On a page without one it is the innermost element around all dense regions that
 is more than a part of a text, such as a list or a section, so that the title
 and the other parts stay.
 Elements whose tag, role, class or id says that they are no article text never
-count.
+count; a heading, paragraph or section does so by a whole name only, since its id
+is often made from its title.
 """
 
 from __future__ import annotations
@@ -86,7 +87,9 @@ class _Page(HTMLParser):
         own = {k: (v or "").lower() for k, v in attrs}
         if "hidden" in own or own.get("aria-hidden") == "true" or "display:none" in own.get("style", "").replace(" ", ""):
             return True
-        names = set(_WORD.findall(f"{own.get('class', '')} {own.get('id', '')}"))
+        labels = f"{own.get('class', '')} {own.get('id', '')}"
+        # Parts of a text are often labelled after their titles, so only a whole name counts there.
+        names = set(labels.split() if tag in PARTS else _WORD.findall(labels))
         return own.get("role") in SKIPPED_ROLES or bool(names & SKIPPED_NAMES) or ("header" in names and not inside)
 
     def handle_starttag(self, tag, attrs):

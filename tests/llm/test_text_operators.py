@@ -207,6 +207,12 @@ def test_licence_statistics_and_spans():
     assert [n[2] for n in found[2]] == ["mit"] and [p[1] for p in found[1]] == ["cc-by"]
 
 
+def test_parts_with_names_made_from_titles_stay():
+    parts = ['<h2 id="related-work">Related work</h2>', '<section id="social-policy">Policy.</section>', '<section id="share-of-votes">Votes.</section>', '<p id="navigation-by-stars">Stars.</p>']
+    page = f"<article><p>{'A long paragraph of a made-up page. ' * 9}</p>{''.join(parts)}<section id=comments>Mine.</section><p class='ad box'>Buy.</p><div class=share-bar>Share</div></article>"
+    assert page_text.main_text(page).split("\n\n")[1:] == ["Related work", "Policy.", "Votes.", "Stars."]
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><header>Site</header><nav>Menu</nav><div id=story><h1>Title</h1>
         <p>A long&nbsp;paragraph &amp; more text,<br>enough of it to count.</p><p>Short.</p></div>
