@@ -1,6 +1,5 @@
 """Replacing a table survives a stop, and repeated loads build on the target."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
