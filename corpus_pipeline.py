@@ -43,7 +43,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with the numbers of their pieces."""
-    found = encode_texts(docs.drop("piece_ids", "n_pieces"), read_model())
+    found = encode_texts(docs.drop("piece_ids", "n_pieces"), read_model(), decoded=False)
     return found.select("doc.*", F.col("ids").alias("piece_ids"), F.size("ids").alias("n_pieces"))
 
 

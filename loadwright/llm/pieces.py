@@ -6,6 +6,9 @@ reach over a cut by fewer characters than the longest piece has, so a chunk is
 a small max-plus matrix: the best score from each overhang at its start to each
 overhang at its end.  These matrices combine associatively; a scan over them
 fixes the overhangs of the best path, after which each chunk finds its own part.
+Of paths with equal scores, the one with the longest last piece is taken, then
+the longest before it, and so on, so that the pieces are the same for all chunk
+sizes.
 
 Vocabularies merged by byte-pair encoding have merge ranks for scores.  They
 are read as the log-probabilities of Zipf's law at these ranks; the segments
@@ -108,7 +111,7 @@ class Vocabulary:
             yield end - 1, None, self.unknown
 
     def decode(self, lists: pa.Array) -> list[str]:
-        """The texts of lists of piece numbers."""
+        """The texts of lists of piece numbers, with the prefix that a text is given."""
         texts, counts = [], pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
         ends = np.cumsum(counts)
         ids = lists.flatten().to_numpy()
@@ -116,7 +119,7 @@ class Vocabulary:
             own = ids[ends[start] - counts[start] : ends[end - 1]]
             data = self.joined[spread(self.starts[own], self.sizes[own])].tobytes()
             stops = np.append(0, np.cumsum(self.sizes[own]))[ends[start:end] - ends[start] + counts[start]].tolist()
-            texts += [data[a:b].decode(errors="replace").removeprefix(self.prefix) for a, b in zip([0, *stops], stops)]
+            texts += [data[a:b].decode(errors="replace") for a, b in zip([0, *stops], stops)]
         return texts
 
     def words(self, text: str) -> list[str]:
@@ -214,26 +217,38 @@ class Encoder(dict):
         stops = (4 * np.cumsum(used.sum(axis=1))).tolist()
         self.update((w, data[a:b]) for w, a, b, ok in zip(words, [0, *stops], stops, known.tolist()) if ok)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        found = []
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        found, counts = bytearray(), []
         for start, end in slices(pc.binary_length(texts).to_pylist()):
             words = [self.vocabulary.words(t) for t in texts[start:end].to_pylist()]
             self.learn(set().union(*words))
-            found += [b"".join(map(self.__getitem__, own)) for own in words]
-        return found
+            for own in words:
+                before = len(found)
+                found += b"".join(map(self.__getitem__, own))
+                counts.append((len(found) - before) // 4)
+        return list_array(pa.array(np.frombuffer(found, dtype=np.int32)), counts)
 
     def _score(self, found: list[bytes]) -> float:
         return self.vocabulary.scores[np.frombuffer(b"".join(found), dtype=np.int32)].sum()
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The max-plus matrix of a chunk of ``size`` characters, which are
-        followed in ``text`` by as many more as a piece can reach over."""
+        followed in ``text`` by as many more as a piece can reach over; and for
+        each overhang at its end the order in which those at its start are
+        preferred when scores are equal."""
         v, n = self.vocabulary, self.vocabulary.longest
         reach = np.full((len(text) + n + 1, n), -np.inf)  # place, overhang at the start
+        order = np.zeros((len(text) + n + 1, n), dtype=np.int64)
         reach[np.arange(n), np.arange(n)] = 0
-        words, inside = v.words(text), []
+        words, inside, columns = v.words(text), [], np.arange(n)
         first = last = place = 0
         self.learn(set(words))
+
+        def jump():
+            reach[last] = reach[first] + self._score(inside)
+            order[last] = order[first]
+            inside.clear()
+
         for word in words:
             end = place + len(word)
             if place >= n and end <= size:  # all paths meet at the ends of such words
@@ -242,16 +257,24 @@ class Encoder(dict):
                 last = end
             else:
                 if inside:
-                    reach[last] = reach[first] + self._score(inside)
-                    inside = []
+                    jump()
                 for to in range(place + 1, end + 1):
-                    for start, _, score in v.steps(text, to):
-                        if start < size:  # later ones are the next chunk's
-                            np.maximum(reach[to], reach[start] + score, out=reach[to])
+                    # Later pieces are the next chunk's.  The longest come first.
+                    steps = [(start, score) for start, _, score in v.steps(text, to) if start < size][::-1]
+                    if not steps:
+                        continue
+                    starts, scores = np.array([s for s, _ in steps]), np.array([s for _, s in steps])
+                    totals = reach[starts] + scores[:, None]
+                    take = totals.argmax(axis=0)
+                    ranks = starts[take] * n + order[starts[take], columns]
+                    if to < n:  # a piece from the chunk before is longer than all of them
+                        totals[take[to], to], ranks[to] = 0, -1
+                    reach[to] = totals[take, columns]
+                    order[to] = ranks.argsort().argsort()
             place = end
         if inside:
-            reach[last] = reach[first] + self._score(inside)
-        return reach[size : size + n].T
+            jump()
+        return np.stack([reach[size : size + n].T, order[size : size + n].T])
 
 
 def scan(matrices: np.ndarray) -> np.ndarray:
@@ -264,12 +287,13 @@ def scan(matrices: np.ndarray) -> np.ndarray:
     return total
 
 
-def overhangs(matrices: np.ndarray) -> np.ndarray:
+def overhangs(matrices: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """The best path's overhang at the end of each chunk of a text."""
     first = scan(matrices)[:, 0]  # a text begins without an overhang and ends without one
     states = np.zeros(len(matrices), dtype=np.int64)
     for k in range(len(matrices) - 1, 0, -1):
-        states[k - 1] = np.argmax(first[k - 1] + matrices[k][:, states[k]])
+        totals = first[k - 1] + matrices[k][:, states[k]]
+        states[k - 1] = np.where(totals == totals.max(), orders[k][:, states[k]], np.inf).argmin()
     return states
 
 
@@ -279,19 +303,17 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(Vocabulary(model))
 
 
-def _codecs(spark: SparkSession, model: bytes):
-    """The column functions encode, decode and transfer for a vocabulary."""
+def _codecs(spark: SparkSession, model: bytes, decoded: bool):
+    """The column functions encode and transfer for a vocabulary.  The first
+    also decodes what it found if that is wanted, so that one worker does both."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(texts: pa.Array) -> pa.Array:
         own = _encoder(shared.value)
-        found = own.encode(texts)
-        return list_array(pa.array(np.frombuffer(b"".join(found), dtype=np.int32)), [len(f) // 4 for f in found])
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array(_encoder(shared.value).vocabulary.decode(lists), pa.string())
+        ids = own.encode(texts)
+        again = pa.array(own.vocabulary.decode(ids), pa.string()) if decoded else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, again], names=["ids", "decoded"])
 
     @F.arrow_udf("array<double>")
     def transfer(texts: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -299,7 +321,7 @@ def _codecs(spark: SparkSession, model: bytes):
         found = [own.transfer(t.as_py(), n.as_py()).ravel() for t, n in zip(texts, sizes)]
         return pa.array(found, pa.list_(pa.float64()))
 
-    return encode, decode, transfer
+    return encode, transfer
 
 
 def _chunks(texts: DataFrame, chunk: int, longest: int) -> DataFrame:
@@ -321,17 +343,19 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", chunk: int = CHUNK, decoded: bool = True) -> DataFrame:
     """Returns one row per input row: ``doc`` (a struct of all input columns),
-    ``ids`` (the numbers of its pieces) and ``decoded`` (the text again, exactly
-    as it was).  Null texts are empty; empty texts have no pieces."""
+    ``ids`` (the numbers of its pieces) and, if wanted, ``decoded`` (the text
+    again, exactly as it was).  Null texts are empty; empty texts have no
+    pieces.  Texts of more than ``chunk`` characters are encoded in parts by
+    several tasks, with the same pieces."""
     vocabulary = Vocabulary(model)
     longest = vocabulary.longest
-    encode, decode, transfer = _codecs(docs.sparkSession, model)
+    encode, transfer = _codecs(docs.sparkSession, model, decoded)
     text = F.coalesce(F.col(text_col), F.lit(""))
     text = F.when(text == "", "").otherwise(F.concat(F.lit(vocabulary.prefix), text))
     rows = docs.select(packed(docs).alias("doc"), text.alias("text"))
-    short = rows.where(F.length("text") <= chunk).select("doc", encode("text").alias("ids"))
+    short = rows.where(F.length("text") <= chunk).select("doc", encode("text").alias("found")).select("doc", "found.*")
 
     long = rows.where(F.length("text") > chunk).withColumn("text_key", F.sha2(F.col("text").cast("binary"), 256))
     chunks = _chunks(long.select("text_key", "text").dropDuplicates(["text_key"]), chunk, longest)
@@ -340,16 +364,20 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", chunk: i
         import pandas as pd
 
         group = group.sort_values("chunk")
-        leave = overhangs(np.stack(group["matrix"]).reshape(-1, longest, longest))
+        found = np.stack(group["matrix"]).reshape(-1, 2, longest, longest)
+        leave = overhangs(found[:, 0], found[:, 1])
         return pd.DataFrame({"text_key": group["text_key"], "chunk": group["chunk"], "enter": np.append(0, leave[:-1]), "leave": leave})
 
     states = (chunks.select("text_key", "chunk", transfer("part", "size").alias("matrix"))
               .groupBy("text_key").applyInPandas(settle, "text_key string, chunk long, enter long, leave long"))
     own = F.expr("substring(part, cast(enter + 1 as int), cast(size + leave - enter as int))")
-    parts = chunks.join(states, ["text_key", "chunk"]).select("text_key", "chunk", encode(own).alias("ids"))
-    whole = parts.groupBy("text_key").agg(F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).getField("ids")).alias("ids"))
-    both = short.unionByName(long.join(whole, "text_key").select("doc", "ids"))
-    return both.withColumn("decoded", decode("ids"))
+    parts = chunks.join(states, ["text_key", "chunk"]).select("text_key", "chunk", encode(own).alias("found"))
+    in_order = parts.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("chunk", "found"))).getField("found").alias("found"))
+    whole = in_order.select("text_key", F.flatten("found.ids").alias("ids"), F.array_join("found.decoded", "").alias("decoded"))
+    both = short.unionByName(long.select("doc", "text_key").join(whole, "text_key").select("doc", "ids", "decoded"))
+    if not decoded:
+        return both.drop("decoded")
+    return both.withColumn("decoded", F.expr(f"substring(decoded, {len(vocabulary.prefix) + 1})"))
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -174,22 +174,22 @@ def test_repeated_passages(texts, monkeypatch, most):
 
 def test_pieces_restore_texts_and_do_not_depend_on_chunks(spark):
     model = pieces.read_model()
-    scores = pieces.Vocabulary(model).scores
-    rows = [(0, None), (1, ""), (2, "a" * 3000), (3, "  two  spaces ▁ mark \n\t"), (4, "日本語" * 300), (5, "the and " * 400)]
+    rows = [(0, None), (1, ""), (2, "a" * 3000), (3, "  two  spaces ▁ mark \n\t"), (4, "日本語" * 300), (5, "the and " * 400), (6, "=" * 500), (7, "a=-" * 99 + " " * 120)]
     df = spark.createDataFrame(rows, "doc_id int, text string")
-    totals = []
-    for chunk in (50, 700, 100_000):
+    found = []
+    for chunk in (33, 50, 700, 100_000):
         got = sorted(pieces.encode_texts(df, model, chunk=chunk).collect(), key=lambda r: r["doc"]["doc_id"])
         assert [r["decoded"] for r in got] == [t or "" for _, t in rows]
-        totals.append([round(float(scores[r["ids"]].sum()), 6) for r in got])
-    assert totals[0] == totals[1] == totals[2]
+        found.append([r["ids"] for r in got])
+    assert all(f == found[-1] for f in found)
 
 
 def test_words_found_together_have_the_pieces_of_words_found_alone():
     vocabulary = pieces.Vocabulary(pieces.read_model())
     made_up = [t or "" for _, t in made_up_texts()] + [" a\0b \0a", " end.\n\nNext\t&&&", " 🤷 日本語 naïve " + "ab" * 300, "  x  y "]
     alone, together = pieces.Encoder(vocabulary), pieces.Encoder(vocabulary)
-    assert together.encode(pa.array(made_up)) == [b"".join(alone[w] for w in vocabulary.words(t)) for t in made_up]
+    one_by_one = [b"".join(alone[w] for w in vocabulary.words(t)) for t in made_up]
+    assert together.encode(pa.array(made_up)).to_pylist() == [list(memoryview(f).cast("i")) for f in one_by_one]
 
 
 def test_licence_statistics_and_spans():
