@@ -16,6 +16,7 @@ from ..operators import quality as Q
 from ..operators import rollups as R
 from ..operators.line_protocol import in_slices, point_line, slice_texts
 from ..operators.loads import audit_columns, load_replace_partition, load_upsert
+from ..sinks.by_day import read_by_day
 from ..sinks.files import append as append_table
 from ..sinks.files import publish, table_exists
 from ..sinks.points import write_points
@@ -140,7 +141,7 @@ def measurements_points_export(spark, sf_dir, target: str | None = None):
     target = target or scratch_path(spark, "points")
     pts = P.measurements_to_points(measurements(spark, sf_dir))
     write_points(pts, target)
-    return P.points_long(spark.read.parquet(target))
+    return P.points_long(read_by_day(spark, target))
 
 
 def points_line_protocol(spark, sf_dir, target: str | None = None):
