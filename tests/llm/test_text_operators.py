@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadwright.llm import contamination, licences, line_runs, near_copies, neighbours, page_text, pieces, preferences, repeats, toxicity
@@ -139,6 +140,24 @@ def test_count_tree_finds_every_possible_pair():
     assert found == expected and len(expected) >= 75
 
 
+def test_repeats_of_copies_are_joined_without_the_driver(spark, monkeypatch):
+    """Rows of many copies pack well, so a broadcast of them may look small and fill the driver."""
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def watched(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    text = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
+    df = spark.range(50).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    found = repeats.remove_repeats(df)
+    assert {(r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()} == {(len(text), 1, b"")}
+    plans.append(found._jdf.queryExecution().toString())
+    assert not re.search(r"BroadcastHashJoin \[(text_key|mark#\w+, around)", "".join(plans))
+
+
 @pytest.mark.parametrize("most", [repeats.SHARD_ROWS, 3])
 def test_repeated_passages(texts, monkeypatch, most):
     sort_marks = repeats._spans
