@@ -5,6 +5,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from loadwright.plans.ledger import rollup_load
+from loadwright.sinks import files, partitions
+from loadwright.sinks.csv import read_batches, write_batches
 from loadwright.sinks.files import _sibling, publish, rename, table_exists
 from loadwright.sources.feeds import _QUOTED_FIELD
 from tests.conftest import data_dir
@@ -20,6 +22,25 @@ def test_table_set_aside_by_a_stopped_replacement_comes_back(spark):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_each_batch_folder_is_moved_once(spark, monkeypatch):
+    """With thousands of batches, every further step for a folder adds minutes."""
+    named, make = [], partitions._path
+
+    def watched(spark, path):
+        named.append(path)
+        return make(spark, path)
+
+    monkeypatch.setattr(files, "_path", watched)
+    monkeypatch.setattr(partitions, "_path", watched)
+    root = f"{tempfile.mkdtemp(prefix='batches-test-')}/feed"
+    rows = spark.range(60).selectExpr("cast(id % 30 as string) as batch", "cast(id as string) as id")
+    assert write_batches(rows, root, "batch", "append") == 60
+    assert len([p for p in named if "/new/" in p]) == 30
+    assert write_batches(rows, root, "batch", "append") == 60
+    back = read_batches(spark, root, ["id"]).groupBy("batch_id", "id").count().collect()
+    assert sorted((int(r["id"]), int(r["batch_id"]), r["count"]) for r in back) == [(i, i % 30, 2) for i in range(60)]
+
+
 def test_second_rollup_load_keeps_created_stamps(spark):
     target = f"{tempfile.mkdtemp(prefix='rollup-test-')}/monthly"
     first = rollup_load(spark, data_dir("sf0.001"), "2025-01-01T00:00:00", target).collect()
