@@ -6,8 +6,9 @@ in any fixed order, so only those are joined, and the order puts shingles that
 many texts share last.  Each block's smallest set is compared with the rest of
 it, which joins most groups.  What is then still apart in a block is searched
 with an R-tree over count vectors: shingles are hashed to groups, and two sets
-share at most the sum of the smaller counts.  Every pair that remains possible
-is compared in full, so no link is lost.
+share at most the sum of the smaller counts.  The search gives out only pairs
+that pass every bound known in the block, so their number does not follow the
+square of its size.  They are compared in full, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import read_table, scratch_path
-from .common import SLICE_BYTES, list_array, packed, sieve, slices, utf8
+from .common import SLICE_BYTES, list_array, packed, sieve, slices, spread, utf8
 from .components import connected_components
 from .shingles import shingle_hashes
 
 WORDS, PERCENT = 5, 80  # of a shingle; shared shingles in 100 of both sets that make a link
-GROUPS, FINE = 64, 256  # numbers of the count vectors in the tree, and of those that check its pairs
+GROUPS, FINE = 64, 256  # numbers of a count vector in the tree, and of one that checks its pairs
 LEAF = 16  # sets or nodes under a node of the R-tree
 COMMON, COMMON_IN_SLICE = 100_000, 4  # shingles that are put last, at most; repeats that make one a candidate
 
@@ -59,8 +60,25 @@ def _ordered(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63))
 
 
+def _packed_counts(hashes: np.ndarray) -> bytes:
+    """The count vector of a set, in the fewest bytes that hold its largest number."""
+    counts = np.bincount((hashes % np.uint64(FINE)).astype(np.int64), minlength=FINE)
+    most = counts.max()
+    return counts.astype("<u1" if most < 1 << 8 else "<u2" if most < 1 << 16 else "<u4").tobytes()
+
+
+def _counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Count vectors as rows of the widest numbers among them."""
+    widths = np.asarray(pc.binary_length(column)) // FINE
+    out = np.zeros((len(column), FINE), dtype=f"<u{widths.max(initial=1)}")
+    for width in np.unique(widths):
+        own = np.flatnonzero(widths == width)
+        out[own] = np.frombuffer(b"".join(column.take(pa.array(own)).to_pylist()), dtype=f"<u{width}").reshape(-1, FINE)
+    return out
+
+
 def shingle_sets(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(id, text) to (id, n, set_id, counts, fine, first): the size of the text's
+    """(id, text) to (id, n, set_id, counts, first): the size of the text's
     set of shingles, its hash, its count vectors, and its first shingles, one
     of which any set that is similar enough holds among its own first ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
@@ -71,22 +89,19 @@ def shingle_sets(texts: DataFrame, words: int, percent: int, common: np.ndarray)
             for start, end in slices(pc.binary_length(column).to_pylist()):
                 hashes, runs = shingle_hashes(column[start:end].to_pylist(), words)
                 hashes = _ordered(hashes, shared.value)
-                sizes, names, counts, fine, first = [], [], [], [], []
+                sizes, names, counts, first = [], [], [], []
                 for own in np.split(hashes, np.cumsum(runs)[:-1]):
                     own = np.unique(own)
                     sizes.append(len(own))
                     names.append(xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63))
-                    vector = np.bincount((own % np.uint64(FINE)).astype(np.int64), minlength=FINE).astype("<u4")
-                    fine.append(vector.tobytes())
-                    counts.append(vector.reshape(-1, GROUPS).sum(axis=0, dtype="<u4").tobytes())
+                    counts.append(_packed_counts(own))
                     first.append(own[: len(own) - -(-percent * len(own) // 100) + 1])
                 lists = list_array(pa.array(np.concatenate(first).view(np.int64)), [len(f) for f in first])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id")[start:end], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(counts, pa.binary()),
-                     pa.array(fine, pa.binary()), lists],
-                    names=["id", "n", "set_id", "counts", "fine", "first"])
+                    [batch.column("id")[start:end], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(counts, pa.binary()), lists],
+                    names=["id", "n", "set_id", "counts", "first"])
 
-    return texts.select("id", "text").mapInArrow(read, "id bigint, n bigint, set_id bigint, counts binary, fine binary, first array<bigint>")
+    return texts.select("id", "text").mapInArrow(read, "id bigint, n bigint, set_id bigint, counts binary, first array<bigint>")
 
 
 class CountTree:
@@ -128,43 +143,72 @@ class CountTree:
                 pending.append((level - 1, a[real], b[real]))
 
 
+def _can_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of count vectors can be similar enough by the sum of the smaller counts."""
+    most, sizes = np.minimum(a, b).sum(axis=1, dtype=np.int64), a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
+    return most * (100 + percent) >= percent * sizes
+
+
 def _possible(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that can be similar enough by the sum of their smaller counts."""
 
     @F.arrow_udf("boolean")
     def possible(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for i in range(0, len(left), 1000):
-            a, b = (np.frombuffer(b"".join(side[i : i + 1000].to_pylist()), dtype="<u4").reshape(-1, FINE) for side in (left, right))
-            most, sizes = np.minimum(a, b).sum(axis=1, dtype=np.int64), a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
-            found.append(most * (100 + percent) >= percent * sizes)
+        found = [_can_link(_counts(left[i : i + 1000]), _counts(right[i : i + 1000]), percent) for i in range(0, len(left), 1000)]
         return pa.array(np.concatenate(found) if found else [], pa.bool_())
 
     for side in "ab":
-        pairs = pairs.join(vectors.select(F.col("set_id").alias(side), F.col("fine").alias(f"fine_{side}")), side)
-    return pairs.where(possible("fine_a", "fine_b")).select("a", "b")
+        pairs = pairs.join(vectors.select(F.col("set_id").alias(side), F.col("counts").alias(f"counts_{side}")), side)
+    return pairs.where(possible("counts_a", "counts_b")).select("a", "b")
 
 
 def _still_apart(percent: int):
-    """Search each block, which arrives as consecutive rows of one key."""
+    """Search each block, which arrives as consecutive rows of one key, for pairs
+    of different components that can be similar enough."""
+
+    def candidates(key, component, counts):
+        """Pairs of places in the same block.  A block that fills one node of a tree needs none."""
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(np.append(starts, len(key)))
+        small = np.repeat(sizes <= LEAF, sizes)
+        before = np.where(small, np.arange(len(key)) - np.repeat(starts, sizes), 0)
+        yield np.repeat(np.arange(len(key)), before), spread(np.repeat(starts, sizes), before)
+        for start, size in zip(starts[sizes > LEAF], sizes[sizes > LEAF]):
+            own = slice(start, start + size)
+            groups = counts[own].reshape(size, -1, GROUPS).sum(axis=1, dtype=np.int64)
+            for a, b in CountTree(groups, component[own]).pairs(percent):
+                yield a + start, b + start
+
+    def pairs(rows: pa.Table):
+        key, ids, component, place = (rows[c].to_numpy() for c in ("key", "set_id", "component", "place"))
+        counts = _counts(rows["counts"])
+        sizes = counts.sum(axis=1, dtype=np.int64)
+        for every_a, every_b in candidates(key, component, counts):
+            for i in range(0, len(every_a), 10_000):
+                a, b = every_a[i : i + 10_000], every_b[i : i + 10_000]
+                # In the block of the first shingle that both hold, they share none before it.
+                most = np.minimum(sizes[a] - place[a], sizes[b] - place[b])
+                able = (component[a] != component[b]) & (most * (100 + percent) >= percent * (sizes[a] + sizes[b]))
+                a, b = a[able], b[able]
+                able = _can_link(counts[a], counts[b], percent)
+                a, b = ids[a[able]], ids[b[able]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     def search(batches):
-        kept, key = [], None
-        def pairs():
-            ids = np.array([r[1] for r in kept])
-            counts = np.frombuffer(b"".join(r[3] for r in kept), dtype="<u4").reshape(-1, GROUPS).astype(np.int64)
-            for a, b in CountTree(counts, np.array([r[2] for r in kept])).pairs(percent):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
-
+        kept, last = [], None  # rows of a block that may go on
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "set_id", "component", "counts"))):
-                if row[0] != key:
-                    if kept:
-                        yield from pairs()
-                    kept, key = [], row[0]
-                kept.append(row)
+            if not len(batch):
+                continue
+            key = batch.column("key").to_numpy()
+            start = int(np.searchsorted(key, key[-1]))
+            if start or kept and last != key[-1]:
+                yield from pairs(pa.Table.from_batches([*kept, batch.slice(0, start)]))
+                kept = []
+            kept.append(batch.slice(start))
+            last = key[-1]
         if kept:
-            yield from pairs()
+            yield from pairs(pa.Table.from_batches(kept))
 
     return search
 
@@ -218,22 +262,28 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     owners = full.groupBy("set_id").agg(F.min("id").alias("owner"))
     one = full.join(owners, "set_id").where("id = owner")
 
-    # Blocks of at least two sets, each with its smallest set.
-    keys = one.select("set_id", F.explode("first").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub <> top")
-    blocks = written(keys.join(hubs.select("key", "hub"), "key").dropDuplicates(["key", "set_id"]), "blocks")
-
-    vectors = one.select("set_id", "counts", "fine").dropDuplicates(["set_id"])
-    stars = blocks.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    # Blocks of at least two sets, each with its smallest set.  In the block of the
+    # first shingle that both hold, two sets share at most what follows it, so the
+    # places of that shingle tell how large a partner can be.
+    partner = F.expr(f"(n - place) * {100 + percent} div {percent} - n")
+    keys = one.select("set_id", "n", F.posexplode("first").alias("place", "key")).repartition("key")
+    hubs = keys.groupBy("key").agg(
+        F.min(F.struct("set_id", "n", "place")).alias("least"), F.max("set_id").alias("top"), F.min("n").alias("smallest"), F.max(partner).alias("largest"))
+    able = keys.join(hubs.where("least.set_id <> top"), "key").where((partner >= F.col("smallest")) & (F.col("n") <= F.col("largest")))
+    near = F.expr(f"least(n - place, least.n - least.place) * {100 + percent} >= {percent} * (n + least.n)")
+    blocks = written(able.select("key", "set_id", "place", F.col("least.set_id").alias("hub"), near.alias("near")).dropDuplicates(["key", "set_id"]), "blocks")
+
+    vectors = one.select("set_id", "counts").dropDuplicates(["set_id"])
+    stars = blocks.where("near and hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     stars = written(_possible(stars, vectors, percent), "stars")
     first = written(_linked(stars, owners, texts, words, percent), "first-links")
 
     label = connected_components(first).withColumnRenamed("node", "set_id")
-    named = blocks.join(label, "set_id", "left").select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
+    named = blocks.join(label, "set_id", "left").select("key", "set_id", "place", F.coalesce("component", "set_id").alias("component"))
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    search = named.join(apart, "key").join(vectors.select("set_id", "counts"), "set_id").repartition("key").sortWithinPartitions("key")
-    more = search.select("key", "set_id", "component", "counts").mapInArrow(_still_apart(percent), "a bigint, b bigint").distinct()
-    more = written(_possible(more.join(stars, ["a", "b"], "left_anti"), vectors, percent), "pairs")
+    search = named.join(apart, "key").join(vectors, "set_id").repartition("key").sortWithinPartitions("key")
+    more = search.select("key", "set_id", "place", "component", "counts").mapInArrow(_still_apart(percent), "a bigint, b bigint").distinct()
+    more = written(more.join(stars, ["a", "b"], "left_anti"), "pairs")
     links = first.unionByName(_linked(more, owners, texts, words, percent))
 
     ends = [owners.select(F.col("set_id").alias(c), F.col("owner").alias(f"owner_{c}")) for c in "ab"]

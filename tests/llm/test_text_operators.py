@@ -140,6 +140,22 @@ def test_count_tree_finds_every_possible_pair():
     assert found == expected and len(expected) >= 75
 
 
+def test_search_of_blocks_gives_out_only_pairs_that_can_link():
+    """Many unlike sets can share a shingle; their pairs must not leave the task."""
+    draw = np.random.default_rng(2)
+    counts = np.repeat(draw.poisson(1, (15, near_copies.FINE)), 6, axis=0) + (draw.random((90, near_copies.FINE)) < 0.05)
+    counts[:3, 0] += 300  # does not fit in one byte
+    key, component, place = np.repeat([1, 2, 5, 6], [2, 60, 8, 20]), np.arange(90) // 2, draw.integers(0, 40, 90)
+    kinds = [f"<u{1 if c.max() < 256 else 2}" for c in counts]
+    rows = pa.table({"key": key, "set_id": np.arange(90), "place": place, "component": component,
+                     "counts": pa.array([c.astype(k).tobytes() for c, k in zip(counts, kinds)], pa.binary())})
+    found = [p for b in near_copies._still_apart(80)(rows.to_batches(max_chunksize=7)) for p in zip(*(c.to_pylist() for c in b.columns))]
+    sizes = counts.sum(axis=1)
+    expected = [(a, b) for b in range(90) for a in range(b) if key[a] == key[b] and component[a] != component[b]
+                and 180 * min(np.minimum(counts[a], counts[b]).sum(), sizes[a] - place[a], sizes[b] - place[b]) >= 80 * (sizes[a] + sizes[b])]
+    assert sorted(found) == sorted(expected) and 20 < len(expected) < 300
+
+
 def test_repeats_of_copies_are_joined_without_the_driver(spark, monkeypatch):
     """Rows of many copies pack well, so a broadcast of them may look small and fill the driver."""
     plans = []
