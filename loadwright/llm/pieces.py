@@ -325,16 +325,12 @@ def _codecs(spark: SparkSession, model: bytes, decoded: bool):
 
 
 def _chunks(texts: DataFrame, chunk: int, longest: int) -> DataFrame:
-    """(text_key, text) to one row per chunk, with what a piece can reach over."""
-
-    def cut(batches):
-        for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for k, start in enumerate(range(0, len(text), chunk)):
-                    part = text[start : start + chunk + longest - 1]
-                    yield pa.RecordBatch.from_pydict({"text_key": [key], "chunk": [k], "size": [min(chunk, len(text) - start)], "part": [part]})
-
-    return texts.mapInArrow(cut, "text_key string, chunk long, size long, part string")
+    """(text_key, text) to one row per chunk, with what a piece can reach over.
+    Spark cuts the texts itself, so that a task needs no second Python worker."""
+    ahead = longest - 1
+    whole = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0)).alias("own")
+    cut = F.expr(f"transform(own, (part, k) -> struct(k as chunk, length(part) as size, concat(part, left(coalesce(get(own, k + 1), ''), {ahead})) as part))")
+    return texts.select("text_key", whole).select("text_key", F.explode(cut).alias("cut")).select("text_key", "cut.*")
 
 
 def read_model(path: str | None = None) -> bytes:

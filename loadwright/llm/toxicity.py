@@ -224,7 +224,8 @@ def train_on(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_c
     counts = cut_lineage(hashed.join(labels.where(f"{label_col} in (0, 1)").select(id_col, label), id_col).groupBy("label", "key").count())
     totals = {r["label"]: r["total"] for r in counts.groupBy("label").agg(F.sum("count").alias("total")).collect()}
     drawn = {k: counts.where(F.col("label") == k).orderBy("key").limit(sample).collect() for k in sorted(totals)}
-    keys = docs.sparkSession.createDataFrame([(key,) for key in {r["key"] for rows in drawn.values() for r in rows}], "key bigint")
+    # From an Arrow table Spark makes rows itself; a list would start Python workers that then stay idle.
+    keys = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(list({r["key"] for rows in drawn.values() for r in rows}), pa.int64())}))
     chosen = docs.select(text.alias("text"), F.xxhash64(text).alias("key")).join(F.broadcast(keys), "key")
     found = {r["key"]: bytes(r["text"]) for r in chosen.groupBy("key").agg(F.min("text").alias("text")).collect()}
     texts, kinds, weights = [], [], []

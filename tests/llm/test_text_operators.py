@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -322,3 +323,18 @@ def test_toxicity_on_held_out_documents(spark):
     toxic, clean = ([r["score"] for r in rows if r["toxic"] == k] for k in (1, 0))
     assert np.mean([a > b for a in toxic for b in clean]) > 0.9
     assert np.mean(np.array(clean) < 0.5) > 0.95
+
+
+def test_training_and_chunks_start_no_python_workers(spark, monkeypatch):
+    """Workers stay after their work and hold memory that later steps need."""
+    rows = [(i, f"text {i}", i % 2) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    empty, text = docs.where("false"), "ab\n日𝄞c" * 30
+    long = spark.createDataFrame([("k", text)], "text_key string, text string")
+    monkeypatch.setattr(toxicity, "train", lambda *drawn: drawn)
+    monkeypatch.setattr(SparkContext, "parallelize", lambda *_: pytest.fail("rows go through Python workers"))
+    assert sorted(toxicity.train_on(docs, docs)[0]) == [t.encode() for _, t, _ in rows]
+    assert toxicity.train_on(empty, empty)[0] == []
+    chunks = pieces._chunks(long, 50, 17)
+    assert "MapInArrow" not in chunks._jdf.queryExecution().toString()
+    assert sorted(map(tuple, chunks.collect())) == [("k", k, min(50, len(text) - 50 * k), text[50 * k : 50 * k + 66]) for k in range(4)]
