@@ -208,6 +208,28 @@ def test_repeated_passages(texts, monkeypatch, most):
     assert sort(got) == sort(expected)
 
 
+def test_repeats_are_found_before_a_suffix_that_stands_alone():
+    left, right = repeats.repeated([b"x", b"y", b"z"], [b"m" * 400, b"m" * 400, b"z" * 400], np.zeros(3, dtype=np.int64))
+    assert left.tolist() == [0, 0, -1] and right.tolist() == [400, 400, 0]
+
+
+def test_passages_of_a_common_mark_are_counted_in_blocks(spark, monkeypatch, tmp_path):
+    """Made-up texts around one common notice; most of its passages are the same in all of them."""
+    draw = random.Random(5)
+    def letters(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    notice, texts = letters(700), []
+    for _ in range(60):
+        texts.append(letters(500) + notice + letters(500))
+    monkeypatch.setattr(repeats, "SHARD_ROWS", 3)
+    monkeypatch.setattr(repeats, "scratch_path", lambda *_: str(tmp_path / "run"))
+    found = repeats.remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    # The letters next to the notice may be the same in two texts by chance.
+    assert all(700 <= r.n_removed <= 706 and r.n_spans == 1 for r in found)
+    places, made = (sum(spark.read.parquet(str(tmp_path / "run" / t)).count() for t in names) for names in (["crowded"], ["blocks", "passages"]))
+    assert places >= 60 and made < places * 369 / 4
+
+
 def test_pieces_restore_texts_and_do_not_depend_on_chunks(spark):
     model = pieces.read_model()
     rows = [(0, None), (1, ""), (2, "a" * 3000), (3, "  two  spaces ▁ mark \n\t"), (4, "日本語" * 300), (5, "the and " * 400), (6, "=" * 500), (7, "a=-" * 99 + " " * 120)]
