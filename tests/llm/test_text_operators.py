@@ -230,6 +230,32 @@ def test_passages_of_a_common_mark_are_counted_in_blocks(spark, monkeypatch, tmp
     assert places >= 60 and made < places * 369 / 4
 
 
+def test_few_passages_of_a_common_mark_are_looked_up(spark, monkeypatch, tmp_path):
+    """Made-up texts around one common notice: those searched together tell that
+    it is repeated, so its passages need no partners from all other texts."""
+    draw = random.Random(7)
+    def letters(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    notice = letters(700)
+    texts = [letters(500) + notice + letters(500) for _ in range(120)]
+    monkeypatch.setattr(repeats, "SHARD_ROWS", 30)
+    monkeypatch.setattr(repeats, "scratch_path", lambda *_: str(tmp_path / "run"))
+    joined, frame = [], type(spark.range(1))
+    join = frame.join
+
+    def watched(self, other, on=None, how=None):
+        found = join(self, other, on, how)
+        if isinstance(on, list) and "whole" in on:
+            joined.append(found)
+        return found
+
+    monkeypatch.setattr(frame, "join", watched)
+    found = repeats.remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert all(700 <= r.n_removed <= 706 and r.n_spans == 1 for r in found)
+    places = spark.read.parquet(str(tmp_path / "run" / "crowded")).count()
+    assert len(joined) == 2 and sum(df.count() for df in joined) < 2 * places  # about one for each side
+
+
 def test_pieces_restore_texts_and_do_not_depend_on_chunks(spark):
     model = pieces.read_model()
     rows = [(0, None), (1, ""), (2, "a" * 3000), (3, "  two  spaces ▁ mark \n\t"), (4, "日本語" * 300), (5, "the and " * 400), (6, "=" * 500), (7, "a=-" * 99 + " " * 120)]
